@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.neural import ACTIVATIONS, activate, dense_forward, sigmoid, top_k_rows
+from cartwise.session import ship_package
 
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
 SCORE_BLOCK_ELEMENTS = 4_000_000
@@ -125,6 +126,7 @@ def score_pairs(model: NetworkModel, pairs: DataFrame) -> DataFrame:
 
     Pairs without an embedding on either side drop (inner joins).
     """
+    ship_package(pairs.sparkSession)
     layers = model.folded_layers()
     out_w, out_b, act, dim = model.out_weight, model.out_bias, model.activation, model.dim
     users = model.user_emb.select(F.col("idx").alias("user_idx"), F.col("vec").alias("_u"))
@@ -172,6 +174,7 @@ def catalog_top_k(model: NetworkModel, users: DataFrame, k: int = 10,
     ``sigmoid(logit)`` instead, which can only merge near-equal logits.
     """
     spark = users.sparkSession
+    ship_package(spark)
     layers = model.folded_layers()
     dim, act = model.dim, model.activation
     out_w, out_b = model.out_weight, model.out_bias

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -83,3 +84,30 @@ def fresh_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=False)
     return path
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per context).
+
+    Kernels run by ``mapInPandas`` and ``applyInPandas`` refer to functions of
+    this package; the package is zipped on the driver and distributed with
+    ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="cartwise-pyfiles-")
+    zip_path = os.path.join(out_dir, "cartwise.zip")
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    arc = os.path.join("cartwise", os.path.relpath(full, pkg_dir))
+                    zf.write(full, arc)
+    sc.addPyFile(zip_path)
+    _SHIPPED.add(id(sc))
