@@ -4,7 +4,7 @@
 partition.  The helpers here keep the work spread out:
 
 * ``global_row_number`` range-partitions rows on the sort key, sorts inside
-  each partition, freezes the result with a reliable checkpoint, and turns
+  each partition, writes the result once to the shared checkpoint folder, and turns
   per-partition row counts (one small row per partition) into offsets.
 * ``hash_segments`` serves seeded sampling and splitting: rows are ordered by
   a uniform hash, so equal-width hash buckets are balanced.  Only the few
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.hashing import HASH_BITS
-from cartwise.session import checkpoint_root
+from cartwise.session import checkpoint_root, freeze
 
 _PART_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -39,7 +39,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], out: str = "
     frozen = (df.repartitionByRange(n_parts, *order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+              .transform(freeze))
     counts = frozen.groupBy(F.shiftright("_mid", _PART_SHIFT).alias("_pid")).count()
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: a bounded table, so the ordered window and the

@@ -30,7 +30,7 @@ def approx_dataset_volumes(orders: DataFrame, prior: DataFrame, train: DataFrame
         F.count(F.lit(1)).alias("lines"))
     pair_key = F.xxhash64("user_id", "product_id")
     pairs = (lines.where(F.col("product_id").isNotNull())
-             .join(orders.dropDuplicates(["order_id"]).select("order_id", "user_id"), "order_id")
+             .join(orders.select("order_id", "user_id").distinct(), "order_id")
              .agg(F.approx_count_distinct(pair_key, rsd).alias("pairs")))
     u = users.first()["users"]
     ls = line_stats.first()

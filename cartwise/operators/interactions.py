@@ -1,10 +1,9 @@
 """From raw order lines to user-item interactions, vocabularies and matrices.
 
 Orders arrive with exact repeated rows; rows equal in ``order_id`` are copies,
-so ``dropDuplicates(['order_id'])`` is enough and leaves the orders hash
-partitioned on the join key.  Vocabularies number the ids seen in purchases
-0..n-1 in ascending numeric order and are always DataFrames, never driver
-dictionaries.
+so a distinct over the columns a job needs yields one row per order.
+Vocabularies number the ids seen in purchases 0..n-1 in ascending numeric
+order and are always DataFrames, never driver dictionaries.
 """
 
 from __future__ import annotations
@@ -19,9 +18,16 @@ ORDER_COLUMNS = ["user_id", "eval_set", "order_number", "order_dow", "order_hour
                  "days_since_prior_order"]
 
 
-def distinct_orders(orders: DataFrame) -> DataFrame:
-    """One row per order; the export repeats some rows verbatim."""
-    return orders.dropDuplicates(["order_id"])
+def distinct_orders(orders: DataFrame, *columns: str) -> DataFrame:
+    """One row per order with ``order_id`` and the given columns (all when none given).
+
+    The export repeats some order rows verbatim and rows equal in
+    ``order_id`` are equal throughout, so a hash ``distinct`` over the needed
+    columns is exact; it keeps the aggregation in generated code, unlike
+    ``dropDuplicates``, which would carry string columns through ``first()``.
+    """
+    cols = ["order_id", *[c for c in columns if c != "order_id"]] if columns else orders.columns
+    return orders.select(*cols).distinct()
 
 
 def union_order_lines(prior: DataFrame, train: DataFrame) -> DataFrame:
@@ -31,14 +37,14 @@ def union_order_lines(prior: DataFrame, train: DataFrame) -> DataFrame:
 
 def order_lines_with_user(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Lines with their order's shopper and timing; lines of unknown orders drop."""
-    joined = lines.join(distinct_orders(orders), "order_id", "inner")
+    joined = lines.join(distinct_orders(orders, *ORDER_COLUMNS), "order_id", "inner")
     return joined.select(*LINE_COLUMNS, *ORDER_COLUMNS)
 
 
 def purchases(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """(order_id, user_id, product_id) of lines with a known order and a product."""
-    return (order_lines_with_user(lines, orders)
-            .where(F.col("product_id").isNotNull())
+    return (lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id")
+            .join(distinct_orders(orders, "user_id"), "order_id")
             .select("order_id", "user_id", "product_id"))
 
 

@@ -25,7 +25,7 @@ def _share(num, den):
 
 
 def orders_per_user(orders: DataFrame) -> DataFrame:
-    return distinct_orders(orders).groupBy("user_id").agg(F.count(F.lit(1)).alias("orders"))
+    return distinct_orders(orders, "user_id").groupBy("user_id").agg(F.count(F.lit(1)).alias("orders"))
 
 
 def orders_per_user_stats(orders: DataFrame) -> DataFrame:
@@ -147,18 +147,18 @@ def popularity_concentration(prior: DataFrame, top_share: float = 0.1) -> DataFr
 
 def orders_by_weekday(orders: DataFrame) -> DataFrame:
     names = F.array(*[F.lit(d) for d in WEEKDAYS])
-    return (distinct_orders(orders).groupBy("order_dow")
+    return (distinct_orders(orders, "order_dow").groupBy("order_dow")
             .agg(F.count(F.lit(1)).cast("bigint").alias("orders"))
             .select("order_dow", F.try_element_at(names, F.col("order_dow") + 1).alias("day"), "orders"))
 
 
 def orders_by_hour(orders: DataFrame) -> DataFrame:
-    return (distinct_orders(orders).groupBy("order_hour_of_day")
+    return (distinct_orders(orders, "order_hour_of_day").groupBy("order_hour_of_day")
             .agg(F.count(F.lit(1)).cast("bigint").alias("orders")))
 
 
 def order_gap_stats(orders: DataFrame, within: float = 30) -> DataFrame:
-    o = distinct_orders(orders)
+    o = distinct_orders(orders, "days_since_prior_order")
     gap = F.col("days_since_prior_order")
     out = describe(o, "days_since_prior_order", [
         F.sum(F.when(gap <= within, 1).otherwise(0)).alias("_within"),
@@ -203,14 +203,14 @@ def top_departments(prior: DataFrame, products: DataFrame, aisles: DataFrame,
 
 
 def user_diversity_stats(prior: DataFrame, orders: DataFrame) -> DataFrame:
-    lines = prior.join(distinct_orders(orders).select("order_id", "user_id"), "order_id")
+    lines = prior.join(distinct_orders(orders, "user_id"), "order_id")
     per_user = lines.groupBy("user_id").agg(F.countDistinct("product_id").alias("n"))
     out = describe(per_user, "n", [F.sum(F.when(F.col("n") >= 5, 1).otherwise(0)).alias("_five")])
     return out.withColumn("share_5plus", _share(F.col("_five"), F.col("count"))).drop("_five")
 
 
 def last_basket_sizes(train: DataFrame, orders: DataFrame) -> DataFrame:
-    lines = train.join(distinct_orders(orders).select("order_id", "user_id"), "order_id")
+    lines = train.join(distinct_orders(orders, "user_id"), "order_id")
     return lines.groupBy("user_id").agg(F.count("product_id").alias("n"))
 
 
@@ -221,7 +221,7 @@ def last_basket_stats(train: DataFrame, orders: DataFrame, list_len: int = 20) -
 
 
 def active_users(orders: DataFrame, within: float = 30) -> DataFrame:
-    o = distinct_orders(orders)
+    o = distinct_orders(orders, "user_id", "order_number", "days_since_prior_order")
     gap = F.col("days_since_prior_order")
     last = (o.groupBy("user_id")
             .agg(F.max(F.when(gap.isNotNull(), F.struct(F.col("order_number"), gap.alias("g"))))

@@ -6,38 +6,89 @@ same under any partitioning and survive task retries.
 Negative sampling never forms the user x catalog product.  For a user with
 sorted bought item indices ``p_0 < p_1 < ...`` the ``r``-th unbought item is
 ``r + #{j : p_j - j <= r}``; drawing ranks ``r`` in ``[0, C)`` with
-``C = n_items - P`` and resolving them with one ordered merge per user gives
-uniform draws over the candidates in ``O(P + draws)`` rows per user.
+``C = n_items - P`` and resolving them by binary search over ``p_j - j``
+gives uniform draws over the candidates in ``O((P + draws) log P)`` per user.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwise.functions.hashing import hash60, hash_below
+from cartwise.functions.hashing import hash60
 from cartwise.functions.ranking import hash_segments
+from cartwise.session import freeze, ship_package
 
 PAIR_COLUMNS = ["user_idx", "item_idx", "label"]
 
 
-def _rank_to_item(positives: DataFrame, draws: DataFrame) -> DataFrame:
-    """Map candidate ranks ``r`` (draws: user_idx, r, draw) to unbought item indices."""
-    pos_order = Window.partitionBy("user_idx").orderBy("item_idx")
-    pos_keys = positives.select(
-        "user_idx",
-        (F.col("item_idx") - (F.row_number().over(pos_order) - 1)).alias("key"),
-        F.lit(1).alias("is_pos"), F.lit(None).cast("bigint").alias("draw"))
-    draw_keys = draws.select("user_idx", F.col("r").alias("key"), F.lit(0).alias("is_pos"),
-                             F.col("draw").cast("bigint"))
-    merged = pos_keys.unionByName(draw_keys)
-    running = (Window.partitionBy("user_idx").orderBy(F.col("key"), F.col("is_pos").desc())
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    resolved = merged.withColumn("_below", F.sum("is_pos").over(running))
-    return (resolved.where(F.col("is_pos") == 0)
-            .select("user_idx", (F.col("key") + F.col("_below")).alias("item_idx"), "draw"))
+def _draw_expr(seed: int, purpose: str, draw: Column, n: Column) -> Column:
+    """Seeded uniform integer in [0, n) for one draw number of the current user row."""
+    key = F.concat_ws(":", F.lit(str(seed)), F.lit(purpose), F.col("user_idx").cast("string"),
+                      draw.cast("string"))
+    return F.pmod(F.conv(F.substring(F.md5(key), 1, 15), 16, 10).cast("bigint"), n)
+
+
+def _draw_ranks(users: DataFrame, seed: int) -> DataFrame:
+    """Add ``ranks``: the user's D candidate ranks in [0, C), per sampling regime.
+
+    With replacement (C < D): D independent uniform ranks.  Dense without
+    replacement (2D > C): all C ranks ordered by a seeded hash, first D kept.
+    Sparse without replacement: the first D distinct values of a seeded
+    uniform sequence of length 2D + 16; ``_top_up`` completes the rare user
+    left short.
+    """
+    c, d = F.col("C"), F.col("D")
+    with_repl = F.transform(F.sequence(F.lit(0), d - 1),
+                            lambda j: _draw_expr(seed, "neg-repl", j, c))
+    dense = F.transform(
+        F.array_sort(F.transform(F.sequence(F.lit(0), c - 1),
+                                 lambda r: F.struct(_draw_expr(seed, "neg-dense", r, F.lit(1 << 60))
+                                                    .alias("h"), r.alias("r")))),
+        lambda s: s["r"])
+    sparse = F.array_distinct(F.transform(F.sequence(F.lit(0), d * 2 + 15),
+                                          lambda j: _draw_expr(seed, "neg-sparse-0", j, c)))
+    ranks = (F.when(c < d, with_repl)
+             .when(d * 2 > c, F.slice(dense, 1, d))
+             .otherwise(F.slice(sparse, 1, d)))
+    return users.withColumn("ranks", ranks.cast("array<bigint>"))
+
+
+def _top_up(users: DataFrame, seed: int, max_rounds: int) -> DataFrame:
+    """Complete sparse-regime users whose first sequence had fewer than D distinct ranks."""
+    short = F.size("ranks") < F.col("D")
+    for round_no in range(1, max_rounds + 1):
+        users = users.transform(freeze)
+        if users.where(short).limit(1).count() == 0:
+            return users
+        more = F.transform(F.sequence(F.lit(0), F.col("D") * 2 + 15),
+                           lambda j: _draw_expr(seed, f"neg-sparse-{round_no}", j, F.col("C")))
+        users = users.withColumn("ranks", F.when(
+            short, F.slice(F.array_distinct(F.concat("ranks", more.cast("array<bigint>"))),
+                           1, F.col("D"))).otherwise(F.col("ranks")))
+    raise RuntimeError("negative sampling did not converge; raise max_rounds")
+
+
+def _ranks_to_items(batches):
+    """Map candidate ranks to item indices: r -> r + #{j : p_j - j <= r}."""
+    for pdf in batches:
+        users, items = [], []
+        for uid, bought, ranks in zip(pdf["user_idx"].to_numpy(), pdf["items"].to_numpy(),
+                                      pdf["ranks"].to_numpy()):
+            if ranks is None or len(ranks) == 0:
+                continue
+            p = np.asarray(bought, dtype=np.int64)
+            keys = p - np.arange(len(p), dtype=np.int64)
+            r = np.asarray(ranks, dtype=np.int64)
+            items.append(r + np.searchsorted(keys, r, side="right"))
+            users.append(np.full(len(r), uid, dtype=np.int64))
+        if items:
+            yield pd.DataFrame({"user_idx": np.concatenate(users),
+                                "item_idx": np.concatenate(items)})
 
 
 def negative_sampling(positives: DataFrame, n_items: int, n_negatives: int = 1,
@@ -47,72 +98,24 @@ def negative_sampling(positives: DataFrame, n_items: int, n_negatives: int = 1,
     ``positives``: distinct (user_idx, item_idx) with item indices in
     ``[0, n_items)``.  Without replacement when there are at least as many
     candidates as draws, with replacement otherwise; a user who bought every
-    item gets none.
+    item gets none.  One shuffle groups each user's bought items (bounded by
+    the catalog); draws are JVM expressions on that row, and only the
+    rank-to-item lookup runs in NumPy.
     """
+    spark = positives.sparkSession
+    schema = "user_idx bigint, item_idx bigint, label int"
     if n_negatives <= 0:
-        return positives.sparkSession.createDataFrame(
-            [], "user_idx bigint, item_idx bigint, label int")
-    positives = positives.select("user_idx", "item_idx")
-    per_user = (positives.groupBy("user_idx").agg(F.count(F.lit(1)).alias("P"))
-                .select("user_idx", (F.lit(n_items) - F.col("P")).alias("C"),
-                        (F.col("P") * n_negatives).alias("D"))
+        return spark.createDataFrame([], schema)
+    ship_package(spark)
+    per_user = (positives.groupBy("user_idx")
+                .agg(F.array_sort(F.collect_list(F.col("item_idx").cast("bigint"))).alias("items")))
+    per_user = (per_user.withColumn("C", F.lit(n_items).cast("bigint") - F.size("items"))
+                .withColumn("D", F.size("items").cast("bigint") * n_negatives)
                 .where(F.col("C") > 0))
-
-    # With replacement: D independent ranks in [0, C).
-    repl = (per_user.where(F.col("C") < F.col("D"))
-            .select("user_idx", "C", F.explode(F.sequence(F.lit(0), F.col("D") - 1)).alias("draw")))
-    repl = repl.select("user_idx", "draw",
-                       hash_below(F.col("C"), seed, "neg-repl", "user_idx", "draw").alias("r"))
-
-    # Dense, without replacement (D > C/2): rank all C candidates by hash, keep D.
-    dense = (per_user.where((F.col("C") >= F.col("D")) & (F.col("D") * 2 > F.col("C")))
-             .select("user_idx", "D", F.explode(F.sequence(F.lit(0), F.col("C") - 1)).alias("r")))
-    dense = dense.withColumn("_h", hash60(seed, "neg-dense", "user_idx", "r"))
-    by_hash = Window.partitionBy("user_idx").orderBy("_h", "r")
-    dense = (dense.withColumn("draw", F.row_number().over(by_hash) - 1)
-             .where(F.col("draw") < F.col("D")).select("user_idx", "draw", "r"))
-
-    # Sparse, without replacement (D <= C/2): the first D distinct values of an
-    # i.i.d. uniform rank sequence; users left short draw again (rarely needed).
-    sparse = _sparse_without_replacement(
-        per_user.where(F.col("D") * 2 <= F.col("C")), seed, max_rounds)
-
-    draws = repl.unionByName(dense).unionByName(sparse)
-    return (_rank_to_item(positives, draws)
-            .select("user_idx", "item_idx", F.lit(0).cast("int").alias("label")))
-
-
-def _sparse_without_replacement(users: DataFrame, seed: int, max_rounds: int) -> DataFrame:
-    spark = users.sparkSession
-    users = users.select("user_idx", "C", "D")
-    chosen = spark.createDataFrame([], "user_idx bigint, draw bigint, r bigint")
-    need = users.select("user_idx", "C", F.col("D").alias("need"), F.lit(0).cast("bigint")
-                        .alias("have"))
-    for round_no in range(max_rounds):
-        width = F.col("need") * 2 + 16
-        cand = need.select("user_idx", "C", "need", "have",
-                           F.explode(F.sequence(F.lit(0).cast("bigint"), width - 1)).alias("j"))
-        cand = cand.withColumn("r", hash_below(F.col("C"), seed, f"neg-sparse-{round_no}",
-                                               "user_idx", "j"))
-        first = (cand.groupBy("user_idx", "r")
-                 .agg(F.min("j").alias("j"), F.first("need").alias("need"),
-                      F.first("have").alias("have")))
-        first = first.join(chosen.select("user_idx", "r"), ["user_idx", "r"], "left_anti")
-        order = Window.partitionBy("user_idx").orderBy("j")
-        picked = (first.withColumn("_n", F.row_number().over(order))
-                  .where(F.col("_n") <= F.col("need"))
-                  .select("user_idx", (F.col("have") + F.col("_n") - 1).alias("draw"), "r"))
-        picked = picked.checkpoint(eager=True)
-        chosen = chosen.unionByName(picked)
-        got = picked.groupBy("user_idx").agg(F.count(F.lit(1)).alias("_got"))
-        need = (need.join(got, "user_idx", "left")
-                .select("user_idx", "C",
-                        (F.col("need") - F.coalesce(F.col("_got"), F.lit(0))).alias("need"),
-                        (F.col("have") + F.coalesce(F.col("_got"), F.lit(0))).alias("have"))
-                .where(F.col("need") > 0)).checkpoint(eager=True)
-        if need.limit(1).count() == 0:
-            return chosen
-    raise RuntimeError("negative sampling did not converge; raise max_rounds")
+    drawn = _top_up(_draw_ranks(per_user, seed), seed, max_rounds)
+    mapped = drawn.select("user_idx", "items", "ranks").mapInPandas(
+        _ranks_to_items, "user_idx bigint, item_idx bigint")
+    return mapped.select("user_idx", "item_idx", F.lit(0).cast("int").alias("label"))
 
 
 def with_occurrence(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 Jobs read the raw export and derive the same intermediate tables (purchase
 lines, interactions, vocabularies, labelled pairs).  ``Workload`` builds each
 of them lazily, once per job, so one job never plans the same derivation
-twice.  Vocabularies and pairs are frozen with a reliable checkpoint because
+twice.  Vocabularies and pairs are written once to the shared checkpoint folder because
 their numbering must not change if a stage is recomputed.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cartwise.operators import interactions as ix
 from cartwise.operators.sampling import negative_sampling, sample_and_split
 from cartwise.sources.tables import BasketTables, load_basket_tables, load_requests
-from cartwise.session import checkpoint_root
+from cartwise.session import checkpoint_root, freeze
 
 
 class Workload:
@@ -47,7 +47,7 @@ class Workload:
     @cached_property
     def interactions(self) -> DataFrame:
         """Distinct (user_id, product_id) over both line tables."""
-        return ix.distinct_interactions(self.lines, self.tables.orders).checkpoint(eager=True)
+        return ix.distinct_interactions(self.lines, self.tables.orders).transform(freeze)
 
     @cached_property
     def vocabularies(self) -> tuple[DataFrame, DataFrame]:
@@ -78,7 +78,7 @@ class Workload:
     def labelled_pairs(self, n_negatives: int | None = None, seed: int | None = None
                        ) -> DataFrame:
         pairs = self.positives.unionByName(self.negatives(n_negatives, seed))
-        return pairs.checkpoint(eager=True)
+        return pairs.transform(freeze)
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -87,7 +87,7 @@ class Workload:
     @cached_property
     def splits(self) -> DataFrame:
         """The default sample (20%) and 80/10/10 split of the labelled pairs."""
-        return sample_and_split(self.pairs, 0.2, 0.1, 0.1, self.seed).checkpoint(eager=True)
+        return sample_and_split(self.pairs, 0.2, 0.1, 0.1, self.seed).transform(freeze)
 
     def history(self) -> DataFrame:
         """(order_id, user_id, product_id) of history lines with a known order and product."""

@@ -15,7 +15,7 @@ from cartwise.operators import metrics as mt
 from cartwise.operators import network as nw
 from cartwise.plans.context import Workload
 from cartwise.plans.interactions import pairs_with_features as _pairs_with_features
-from cartwise.session import fresh_work_dir
+from cartwise.session import freeze, fresh_work_dir
 
 K = 10
 
@@ -190,7 +190,7 @@ FROM uv, lst
 # --------------------------------------------------------------- logistic
 
 def _logistic(spark: SparkSession, base_dir: str):
-    pwf = _pairs_with_features(spark, base_dir).checkpoint(eager=True)
+    pwf = _pairs_with_features(spark, base_dir).transform(freeze)
     return bl.fit_logistic(pwf), pwf
 
 

@@ -24,7 +24,7 @@ from cartwise.operators.sampling import eval_user_sample, negative_sampling, sam
 from cartwise.operators.training import TrainConfig, train_network
 from cartwise.operators.validation import InvalidInputError, quarantine, validate_inputs
 from cartwise.plans.interactions import _ORDERS, _LINES, _features_sql, _standardize_sql
-from cartwise.session import fresh_work_dir
+from cartwise.session import freeze, fresh_work_dir
 from cartwise.sources import pairs_io
 from cartwise.sources.tables import load_basket_tables
 
@@ -57,7 +57,7 @@ def run_preprocess(spark: SparkSession, base_dir: str, out_dir: str, n_negatives
      .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
 
     lines = ix.union_order_lines(prior, train)
-    interactions = ix.distinct_interactions(lines, orders).checkpoint(eager=True)
+    interactions = ix.distinct_interactions(lines, orders).transform(freeze)
     user_vocab, item_vocab = ix.fit_vocabularies(interactions)
     pairs_io.write_vocabularies(user_vocab, item_vocab, out_dir)
     user_vocab, item_vocab = pairs_io.read_vocabularies(spark, out_dir)
@@ -131,7 +131,7 @@ def run_user_features(spark: SparkSession, base_dir: str, out_dir: str) -> DataF
     """Seven features per shopper, standardised once; writes features and scaler."""
     t = load_basket_tables(spark, base_dir)
     lines = ix.order_lines_with_user(ix.union_order_lines(t.prior, t.train), t.orders)
-    raw = ft.user_features(lines).checkpoint(eager=True)
+    raw = ft.user_features(lines).transform(freeze)
     scaler = ft.fit_scaler(raw)
     scaler.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/scaler")
     scaler.transform(raw).write.mode("overwrite").parquet(f"{out_dir}/features")
@@ -162,7 +162,7 @@ def run_logistic_propensity(spark: SparkSession, base_dir: str, pre_dir: str, sp
     features, scaler = history_scaled_features(spark, base_dir)
     user_vocab, _ = pairs_io.read_vocabularies(spark, pre_dir)
     train = pairs_io.read_pairs(spark, f"{split_dir}/splits", "train").drop("split")
-    pwf = ft.pairs_with_features(train, features, user_vocab).checkpoint(eager=True)
+    pwf = ft.pairs_with_features(train, features, user_vocab).transform(freeze)
     model = bl.fit_logistic(pwf)
     model.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/coefficients")
     scaler.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/scaler")
@@ -223,7 +223,7 @@ def run_evaluation(spark: SparkSession, base_dir: str, pre_dir: str, split_dir:
     train = splits.where(F.col("split") == "train").drop("split")
     test = splits.where(F.col("split") == "test").drop("split")
     sampled_from = test.select("user_idx").distinct().count()
-    drawn = eval_user_sample(test, max_users, seed).checkpoint(eager=True)
+    drawn = eval_user_sample(test, max_users, seed).transform(freeze)
     test_users = drawn.select("user_idx").distinct()
     n_test_users = test_users.count()
     truth = drawn.where(F.col("label") == 1).select("user_idx", "item_idx")
@@ -231,7 +231,7 @@ def run_evaluation(spark: SparkSession, base_dir: str, pre_dir: str, split_dir:
     user_vocab, _ = pairs_io.read_vocabularies(spark, pre_dir)
     pop = bl.popularity_recommend(train, test_users, k)
     features, _ = history_scaled_features(spark, base_dir)
-    pwf = ft.pairs_with_features(train, features, user_vocab).checkpoint(eager=True)
+    pwf = ft.pairs_with_features(train, features, user_vocab).transform(freeze)
     logit = bl.fit_logistic(pwf)
     encoded = features.join(user_vocab.select(F.col("id").alias("user_id"),
                                               F.col("idx").alias("user_idx")), "user_id")
@@ -272,7 +272,7 @@ def run_eda_report(spark: SparkSession, base_dir: str, out_dir: str) -> DataFram
     t = load_basket_tables(spark, base_dir)
     per_user = pf.orders_per_user(t.orders)
     sizes = pf.basket_sizes(t.prior)
-    gaps = ix.distinct_orders(t.orders).select("days_since_prior_order")
+    gaps = ix.distinct_orders(t.orders, "days_since_prior_order")
     curve = pf.popularity_curve(t.prior)
     tables = {
         "dataset_volumes": pf.dataset_volumes(t.orders, t.prior, t.products),

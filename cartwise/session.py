@@ -14,7 +14,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -111,3 +111,15 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, arc)
     sc.addPyFile(zip_path)
     _SHIPPED.add(id(sc))
+
+
+def freeze(df: DataFrame, name: str = "frozen") -> DataFrame:
+    """Write ``df`` once to a new Parquet table under the checkpoint root and read it back.
+
+    This cuts lineage like a reliable checkpoint but computes the input a
+    single time, and the result survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = fresh_work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
