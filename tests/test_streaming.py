@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow.parquet as pq
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -17,12 +19,17 @@ from cartwise.streaming.popularity import run_stream_item_popularity
 from cartwise.streaming.requests import run_stream_recommend_requests
 
 
+def _write_file(df, path):
+    pq.write_table(df.toArrow(), path)
+
+
 def _split_into_files(df, folder, name, parts, order_col):
-    """Write ``df`` as ``parts`` files named so that file order follows ``order_col``."""
+    """Write ``df`` as ``parts`` Parquet files whose names follow ``order_col`` order."""
+    os.makedirs(folder, exist_ok=True)
     ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order_col)))
     for p in range(1, parts + 1):
-        (ranked.where(F.col("_part") == p).drop("_part").coalesce(1)
-         .write.parquet(os.path.join(folder, f"{name}-{p:03d}.parquet")))
+        chunk = ranked.where(F.col("_part") == p).drop("_part")
+        _write_file(chunk, os.path.join(folder, f"{name}-{p:03d}.parquet"))
 
 
 def test_stream_popularity_equals_batch_and_resumes(spark, sf0001):
@@ -31,6 +38,9 @@ def test_stream_popularity_equals_batch_and_resumes(spark, sf0001):
     staged = os.path.join(folder, "in")
     _split_into_files(lines.withColumn("_row", F.monotonically_increasing_id()), staged, "lines",
                       4, "_row")
+    for path in os.listdir(staged):
+        table = pq.read_table(os.path.join(staged, path)).drop(["_row"])
+        pq.write_table(table, os.path.join(staged, path))
     out = os.path.join(folder, "out")
     ckpt = os.path.join(folder, "ckpt")
     first = run_stream_item_popularity(spark, staged, out, ckpt, "lines-*",
@@ -52,8 +62,7 @@ def test_stream_requests_answers_each_request_once(spark, sf0001):
     staged = os.path.join(folder, "in")
     _split_into_files(requests, staged, "requests", 5, "received_at")
     # the same deliveries arriving again in a later file
-    (requests.limit(40).coalesce(1)
-     .write.parquet(os.path.join(staged, "requests-900.parquet")))
+    _write_file(requests.limit(40), os.path.join(staged, "requests-900.parquet"))
     out = os.path.join(folder, "out")
     got = run_stream_recommend_requests(spark, staged, model, w.user_vocab, w.item_vocab, out,
                                         os.path.join(folder, "ckpt"), "requests-*",
