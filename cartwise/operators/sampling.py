@@ -1,7 +1,9 @@
 """Seeded sampling: negatives, exact-size samples, splits and user draws.
 
-Every random choice is a hash of (seed, purpose, keys), so results are the
-same under any partitioning and survive task retries.
+Every random choice is keyed by the seed and the row's own keys (a hash of
+(seed, purpose, keys) for rows, a generator seeded with (seed, user) for a
+user's negatives), so results are the same under any partitioning and
+survive task retries.
 
 Negative sampling never forms the user x catalog product.  For a user with
 sorted bought item indices ``p_0 < p_1 < ...`` the ``r``-th unbought item is
@@ -16,7 +18,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.hashing import hash60
@@ -26,81 +28,45 @@ from cartwise.session import freeze, ship_package
 PAIR_COLUMNS = ["user_idx", "item_idx", "label"]
 
 
-def _draw_expr(seed: int, purpose: str, draw: Column, n: Column) -> Column:
-    """Seeded uniform integer in [0, n) for one draw number of the current user row."""
-    key = F.concat_ws(":", F.lit(str(seed)), F.lit(purpose), F.col("user_idx").cast("string"),
-                      draw.cast("string"))
-    return F.pmod(F.conv(F.substring(F.md5(key), 1, 15), 16, 10).cast("bigint"), n)
+def _negatives_kernel(n_items: int, n_negatives: int, seed: int):
+    """Per user: draw candidate ranks, then map rank r to item r + #{j : p_j - j <= r}.
 
-
-def _draw_ranks(users: DataFrame, seed: int) -> DataFrame:
-    """Add ``ranks``: the user's D candidate ranks in [0, C), per sampling regime.
-
-    With replacement (C < D): D independent uniform ranks.  Dense without
-    replacement (2D > C): all C ranks ordered by a seeded hash, first D kept.
-    Sparse without replacement: the first D distinct values of a seeded
-    uniform sequence of length 2D + 16; ``_top_up`` completes the rare user
-    left short.
+    The generator is keyed by (seed, user), so a user's draws do not depend on
+    which task or batch handles the user.
     """
-    c, d = F.col("C"), F.col("D")
-    with_repl = F.transform(F.sequence(F.lit(0), d - 1),
-                            lambda j: _draw_expr(seed, "neg-repl", j, c))
-    dense = F.transform(
-        F.array_sort(F.transform(F.sequence(F.lit(0), c - 1),
-                                 lambda r: F.struct(_draw_expr(seed, "neg-dense", r, F.lit(1 << 60))
-                                                    .alias("h"), r.alias("r")))),
-        lambda s: s["r"])
-    sparse = F.array_distinct(F.transform(F.sequence(F.lit(0), d * 2 + 15),
-                                          lambda j: _draw_expr(seed, "neg-sparse-0", j, c)))
-    ranks = (F.when(c < d, with_repl)
-             .when(d * 2 > c, F.slice(dense, 1, d))
-             .otherwise(F.slice(sparse, 1, d)))
-    return users.withColumn("ranks", ranks.cast("array<bigint>"))
-
-
-def _top_up(users: DataFrame, seed: int, max_rounds: int) -> DataFrame:
-    """Complete sparse-regime users whose first sequence had fewer than D distinct ranks."""
-    short = F.size("ranks") < F.col("D")
-    for round_no in range(1, max_rounds + 1):
-        users = users.transform(freeze)
-        if users.where(short).limit(1).count() == 0:
-            return users
-        more = F.transform(F.sequence(F.lit(0), F.col("D") * 2 + 15),
-                           lambda j: _draw_expr(seed, f"neg-sparse-{round_no}", j, F.col("C")))
-        users = users.withColumn("ranks", F.when(
-            short, F.slice(F.array_distinct(F.concat("ranks", more.cast("array<bigint>"))),
-                           1, F.col("D"))).otherwise(F.col("ranks")))
-    raise RuntimeError("negative sampling did not converge; raise max_rounds")
-
-
-def _ranks_to_items(batches):
-    """Map candidate ranks to item indices: r -> r + #{j : p_j - j <= r}."""
-    for pdf in batches:
-        users, items = [], []
-        for uid, bought, ranks in zip(pdf["user_idx"].to_numpy(), pdf["items"].to_numpy(),
-                                      pdf["ranks"].to_numpy()):
-            if ranks is None or len(ranks) == 0:
-                continue
-            p = np.asarray(bought, dtype=np.int64)
-            keys = p - np.arange(len(p), dtype=np.int64)
-            r = np.asarray(ranks, dtype=np.int64)
-            items.append(r + np.searchsorted(keys, r, side="right"))
-            users.append(np.full(len(r), uid, dtype=np.int64))
-        if items:
-            yield pd.DataFrame({"user_idx": np.concatenate(users),
-                                "item_idx": np.concatenate(items)})
+    def kernel(batches):
+        for pdf in batches:
+            users, items = [], []
+            for uid, bought in zip(pdf["user_idx"].to_numpy(), pdf["items"].to_numpy()):
+                p = np.unique(np.asarray(bought, dtype=np.int64))
+                c = n_items - len(p)
+                d = n_negatives * len(p)
+                if c <= 0 or d <= 0:
+                    continue
+                rng = np.random.default_rng([seed, int(uid)])
+                if c >= d:
+                    ranks = rng.choice(c, size=d, replace=False)
+                else:
+                    ranks = rng.integers(0, c, size=d)
+                keys = p - np.arange(len(p), dtype=np.int64)
+                items.append(ranks + np.searchsorted(keys, ranks, side="right"))
+                users.append(np.full(d, uid, dtype=np.int64))
+            if items:
+                yield pd.DataFrame({"user_idx": np.concatenate(users),
+                                    "item_idx": np.concatenate(items).astype(np.int64)})
+
+    return kernel
 
 
 def negative_sampling(positives: DataFrame, n_items: int, n_negatives: int = 1,
-                      seed: int = 42, max_rounds: int = 64) -> DataFrame:
+                      seed: int = 42) -> DataFrame:
     """``n_negatives * P`` label-0 pairs per user, uniform over unbought items.
 
     ``positives``: distinct (user_idx, item_idx) with item indices in
     ``[0, n_items)``.  Without replacement when there are at least as many
     candidates as draws, with replacement otherwise; a user who bought every
-    item gets none.  One shuffle groups each user's bought items (bounded by
-    the catalog); draws are JVM expressions on that row, and only the
-    rank-to-item lookup runs in NumPy.
+    item gets none.  One shuffle gathers each user's bought items (bounded by
+    the catalog); one Arrow-batched NumPy pass draws and resolves the ranks.
     """
     spark = positives.sparkSession
     schema = "user_idx bigint, item_idx bigint, label int"
@@ -108,20 +74,27 @@ def negative_sampling(positives: DataFrame, n_items: int, n_negatives: int = 1,
         return spark.createDataFrame([], schema)
     ship_package(spark)
     per_user = (positives.groupBy("user_idx")
-                .agg(F.array_sort(F.collect_list(F.col("item_idx").cast("bigint"))).alias("items")))
-    per_user = (per_user.withColumn("C", F.lit(n_items).cast("bigint") - F.size("items"))
-                .withColumn("D", F.size("items").cast("bigint") * n_negatives)
-                .where(F.col("C") > 0))
-    drawn = _top_up(_draw_ranks(per_user, seed), seed, max_rounds)
-    mapped = drawn.select("user_idx", "items", "ranks").mapInPandas(
-        _ranks_to_items, "user_idx bigint, item_idx bigint")
-    return mapped.select("user_idx", "item_idx", F.lit(0).cast("int").alias("label"))
+                .agg(F.collect_list(F.col("item_idx").cast("bigint")).alias("items")))
+    drawn = per_user.mapInPandas(_negatives_kernel(n_items, n_negatives, seed),
+                                 "user_idx bigint, item_idx bigint")
+    return drawn.select("user_idx", "item_idx", F.lit(0).cast("int").alias("label"))
 
 
 def with_occurrence(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Number repeated identical rows 0, 1, ... so that each is a row of its own."""
+    """Number repeated identical rows 0, 1, ... so that each is a row of its own.
+
+    The numbered rows are written once to the shared checkpoint folder: the
+    exact-size cuts count rows per hash bucket and then select rows, and both
+    passes then read the same table instead of repeating the shuffle.
+    """
     w = Window.partitionBy(*cols).orderBy(*cols)
-    return df.withColumn("_occ", F.row_number().over(w) - 1)
+    return df.withColumn("_occ", F.row_number().over(w) - 1).transform(freeze)
+
+
+def _sample_keyed(keyed: DataFrame, cols: list[str], frac: float, seed: int) -> DataFrame:
+    keyed = keyed.withColumn("_h", hash60(seed, "sample", *cols, "_occ"))
+    seg, _ = hash_segments(keyed, "_h", [*cols, "_occ"], lambda n: [round(frac * n)])
+    return seg.where(F.col("_segment") == 0).drop("_h", "_segment")
 
 
 def sample_fraction(pairs: DataFrame, frac: float = 0.2, seed: int = 42) -> DataFrame:
@@ -129,10 +102,7 @@ def sample_fraction(pairs: DataFrame, frac: float = 0.2, seed: int = 42) -> Data
     if frac >= 1:
         return pairs
     cols = pairs.columns
-    keyed = with_occurrence(pairs, cols)
-    keyed = keyed.withColumn("_h", hash60(seed, "sample", *cols, "_occ"))
-    seg, _ = hash_segments(keyed, "_h", [*cols, "_occ"], lambda n: [round(frac * n)])
-    return seg.where(F.col("_segment") == 0).select(*cols)
+    return _sample_keyed(with_occurrence(pairs, cols), cols, frac, seed).select(*cols)
 
 
 def check_split_fractions(val_frac: float, test_frac: float) -> None:
@@ -141,13 +111,8 @@ def check_split_fractions(val_frac: float, test_frac: float) -> None:
             raise ValueError(f"{name} must lie in (0, 0.5), got {value}")
 
 
-def train_val_test_split(pairs: DataFrame, val_frac: float = 0.1, test_frac: float = 0.1,
-                         seed: int = 42) -> DataFrame:
-    """Add ``split``: the first floor(n*test) rows of a seeded permutation are
-    'test', the next floor(n*val) 'val', the rest 'train'."""
-    check_split_fractions(val_frac, test_frac)
-    cols = pairs.columns
-    keyed = with_occurrence(pairs, cols)
+def _split_keyed(keyed: DataFrame, cols: list[str], val_frac: float, test_frac: float,
+                 seed: int) -> DataFrame:
     keyed = keyed.withColumn("_h", hash60(seed, "split", *cols, "_occ"))
 
     def cuts(n: int) -> list[int]:
@@ -161,11 +126,27 @@ def train_val_test_split(pairs: DataFrame, val_frac: float = 0.1, test_frac: flo
     return seg.select(*cols, split.alias("split"))
 
 
+def train_val_test_split(pairs: DataFrame, val_frac: float = 0.1, test_frac: float = 0.1,
+                         seed: int = 42) -> DataFrame:
+    """Add ``split``: the first floor(n*test) rows of a seeded permutation are
+    'test', the next floor(n*val) 'val', the rest 'train'."""
+    check_split_fractions(val_frac, test_frac)
+    cols = pairs.columns
+    return _split_keyed(with_occurrence(pairs, cols), cols, val_frac, test_frac, seed)
+
+
 def sample_and_split(pairs: DataFrame, frac: float = 0.2, val_frac: float = 0.1,
                      test_frac: float = 0.1, seed: int = 42) -> DataFrame:
-    """Exact seeded sample, then exact seeded split; the two draws are independent."""
+    """Exact seeded sample, then exact seeded split; the two draws are independent.
+
+    Repeated rows are numbered once and keep their numbers through both steps.
+    """
     check_split_fractions(val_frac, test_frac)
-    return train_val_test_split(sample_fraction(pairs, frac, seed), val_frac, test_frac, seed)
+    cols = pairs.columns
+    keyed = with_occurrence(pairs, cols)
+    if frac < 1:
+        keyed = _sample_keyed(keyed, cols, frac, seed)
+    return _split_keyed(keyed, cols, val_frac, test_frac, seed)
 
 
 def eval_user_sample(test_rows: DataFrame, max_users: int = 5000, seed: int = 42) -> DataFrame:

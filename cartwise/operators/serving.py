@@ -35,12 +35,26 @@ def classify_requests(requests: DataFrame, user_vocab: DataFrame, max_k: int = M
     return known.withColumn("outcome", outcome)
 
 
-def request_validation(requests: DataFrame, user_vocab: DataFrame) -> DataFrame:
-    """Requests and distinct users per validation outcome."""
-    classified = classify_requests(distinct_requests(requests), user_vocab)
-    return classified.groupBy("outcome").agg(
-        F.count(F.lit(1)).cast("bigint").alias("requests"),
-        F.countDistinct("user_id").cast("bigint").alias("users"))
+def request_validation(requests: DataFrame, user_vocab: DataFrame, max_k: int = MAX_K
+                       ) -> DataFrame:
+    """Requests and distinct users per validation outcome.
+
+    Requests are first counted per (user, k valid?) with map-side partial
+    aggregation, so the join to the vocabulary carries at most two rows per
+    user however many requests one user sends.
+    """
+    k = F.col("k")
+    per_user = (distinct_requests(requests)
+                .groupBy("user_id", (k.isNotNull() & (k >= 1) & (k <= max_k)).alias("k_ok"))
+                .agg(F.count(F.lit(1)).alias("n")))
+    vocab = user_vocab.select(F.col("id").alias("user_id"), F.lit(True).alias("known"))
+    outcome = (F.when(F.col("user_id").isNull(), "null_user")
+               .when(~F.col("k_ok"), "bad_k")
+               .when(F.col("known").isNull(), "unknown_user")
+               .otherwise("ok"))
+    return (per_user.join(vocab, "user_id", "left").withColumn("outcome", outcome)
+            .groupBy("outcome").agg(F.sum("n").cast("bigint").alias("requests"),
+                                    F.countDistinct("user_id").cast("bigint").alias("users")))
 
 
 REJECT_REASONS = {"null_user": "null user", "bad_k": "k out of 1..50 or null",
