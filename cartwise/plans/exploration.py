@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.operators import approx
 from cartwise.operators import profiling as pf
+from cartwise.operators.interactions import distinct_orders
 from cartwise.operators.validation import validate_inputs as _validate
 from cartwise.sources import schemas
 from cartwise.sources.tables import basket_scan as _basket_scan
@@ -119,21 +120,70 @@ def histogram(spark: SparkSession, base_dir: str, bins: int = 50) -> DataFrame:
     return pf.histogram(per_user, "orders", bins)
 
 
-HISTOGRAM_SQL = """
-WITH o AS (SELECT DISTINCT * FROM basket_orders),
-v AS (SELECT COUNT(*)::DOUBLE AS x FROM o GROUP BY user_id),
+def _histogram_sql(values: str, bins: int) -> str:
+    """Equal-width histogram of column ``x`` of the CTE body ``values``."""
+    return f"""
+WITH v AS ({values}),
 r AS (SELECT CASE WHEN MIN(x) = MAX(x) THEN MIN(x) - 0.5 ELSE MIN(x) END AS lo,
              CASE WHEN MIN(x) = MAX(x) THEN MAX(x) + 0.5 ELSE MAX(x) END AS hi FROM v),
-e AS (SELECT b.range::INT AS bin, r.lo + b.range * ((r.hi - r.lo) / 50) AS lower,
-             r.lo + (b.range + 1) * ((r.hi - r.lo) / 50) AS upper
-      FROM range(50) b, r)
+e AS (SELECT b.range::INT AS bin, r.lo + b.range * ((r.hi - r.lo) / {bins}) AS lower,
+             r.lo + (b.range + 1) * ((r.hi - r.lo) / {bins}) AS upper
+      FROM range({bins}) b, r)
 SELECT e.bin, e.lower, e.upper,
-       (SELECT COUNT(*) FROM v WHERE v.x >= e.lower AND (v.x < e.upper OR e.bin = 49))::BIGINT
-         AS count
+       (SELECT COUNT(*) FROM v WHERE v.x >= e.lower
+          AND (v.x < e.upper OR e.bin = {bins - 1}))::BIGINT AS count
 FROM e
 """
 
 
+_ORDERS_PER_USER = ("SELECT COUNT(*)::DOUBLE AS x FROM (SELECT DISTINCT order_id, user_id "
+                    "FROM basket_orders) GROUP BY user_id")
+HISTOGRAM_SQL = _histogram_sql(_ORDERS_PER_USER, 50)
+
+
+def orders_per_user_histogram_30(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders per shopper, shoppers with at most 30 orders, 30 equal-width bins."""
+    per_user = pf.orders_per_user(_tables(spark, base_dir).orders)
+    return pf.histogram(per_user.where("orders <= 30"), "orders", 30)
+
+
+ORDERS_PER_USER_HISTOGRAM_30_SQL = _histogram_sql(
+    f"SELECT x FROM ({_ORDERS_PER_USER}) WHERE x <= 30", 30)
+
+
+def basket_size_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History basket sizes of at most 40 lines, 40 equal-width bins."""
+    sizes = pf.basket_sizes(_tables(spark, base_dir).prior)
+    return pf.histogram(sizes.where("basket_size <= 40"), "basket_size", 40)
+
+
+BASKET_SIZE_HISTOGRAM_SQL = _histogram_sql(
+    "SELECT x FROM (SELECT COUNT(product_id)::DOUBLE AS x FROM order_products_prior "
+    "GROUP BY order_id) WHERE x <= 40", 40)
+
+
+def log_popularity_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """ln(1 + purchases) per purchased product, 50 equal-width bins (the long tail)."""
+    counts = pf.product_purchases(_tables(spark, base_dir).prior)
+    return pf.histogram(counts.selectExpr("log1p(purchases) AS x"), "x", 50)
+
+
+LOG_POPULARITY_HISTOGRAM_SQL = _histogram_sql(
+    "SELECT LN(1 + COUNT(*)) AS x FROM order_products_prior WHERE product_id IS NOT NULL "
+    "GROUP BY product_id", 50)
+
+
+def order_gap_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days between consecutive orders (orders counted once), 30 equal-width bins."""
+    gaps = distinct_orders(_tables(spark, base_dir).orders, "days_since_prior_order")
+    return pf.histogram(gaps, "days_since_prior_order", 30)
+
+
+ORDER_GAP_HISTOGRAM_SQL = _histogram_sql(
+    "SELECT days_since_prior_order AS x FROM (SELECT DISTINCT * FROM basket_orders) "
+    "WHERE days_since_prior_order IS NOT NULL", 30)
+
+
 def global_reorder_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return pf.global_reorder_rate(_tables(spark, base_dir).prior)
 

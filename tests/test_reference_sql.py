@@ -18,6 +18,13 @@ CASES = {
                               exploration.ORDERS_PER_USER_STATS_SQL),
     "basket_size_stats": (exploration.basket_size_stats, exploration.BASKET_SIZE_STATS_SQL),
     "histogram": (exploration.histogram, exploration.HISTOGRAM_SQL),
+    "orders_per_user_histogram_30": (exploration.orders_per_user_histogram_30,
+                                     exploration.ORDERS_PER_USER_HISTOGRAM_30_SQL),
+    "basket_size_histogram": (exploration.basket_size_histogram,
+                              exploration.BASKET_SIZE_HISTOGRAM_SQL),
+    "log_popularity_histogram": (exploration.log_popularity_histogram,
+                                 exploration.LOG_POPULARITY_HISTOGRAM_SQL),
+    "order_gap_histogram": (exploration.order_gap_histogram, exploration.ORDER_GAP_HISTOGRAM_SQL),
     "global_reorder_rate": (exploration.global_reorder_rate, exploration.GLOBAL_REORDER_RATE_SQL),
     "product_reorder_rate": (exploration.product_reorder_rate,
                              exploration.PRODUCT_REORDER_RATE_SQL),
