@@ -35,10 +35,16 @@ def union_order_lines(prior: DataFrame, train: DataFrame) -> DataFrame:
     return prior.select(LINE_COLUMNS).unionByName(train.select(LINE_COLUMNS))
 
 
-def order_lines_with_user(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Lines with their order's shopper and timing; lines of unknown orders drop."""
-    joined = lines.join(distinct_orders(orders, *ORDER_COLUMNS), "order_id", "inner")
-    return joined.select(*LINE_COLUMNS, *ORDER_COLUMNS)
+def order_lines_with_user(lines: DataFrame, orders: DataFrame,
+                          order_columns: list[str] | None = None) -> DataFrame:
+    """Lines with their order's shopper and timing; lines of unknown orders drop.
+
+    ``order_columns`` limits the order attributes carried (all by default), so
+    the order scan and its dedupe read only what a job uses.
+    """
+    cols = order_columns or ORDER_COLUMNS
+    joined = lines.join(distinct_orders(orders, *cols), "order_id", "inner")
+    return joined.select(*LINE_COLUMNS, *cols)
 
 
 def purchases(lines: DataFrame, orders: DataFrame) -> DataFrame:

@@ -173,7 +173,9 @@ VOCABULARY_IO_SQL = ID_VOCABULARY_SQL
 
 
 def user_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ft.user_features(Workload(spark, base_dir).lines_with_user)
+    w = Workload(spark, base_dir)
+    return ft.user_features(ix.order_lines_with_user(w.lines, w.tables.orders,
+                                                     ft.FEATURE_ORDER_COLUMNS))
 
 
 def _features_sql(lines: str) -> str:
@@ -194,9 +196,11 @@ USER_FEATURES_SQL = f"WITH {_ORDERS}, {_LINES} {_features_sql('l')}"
 def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scale all shoppers' features with statistics fitted on history only."""
     w = Workload(spark, base_dir)
-    history = ix.order_lines_with_user(w.tables.prior, w.tables.orders)
+    history = ix.order_lines_with_user(w.tables.prior, w.tables.orders,
+                                       ft.FEATURE_ORDER_COLUMNS)
     scaler = ft.fit_scaler(ft.user_features(history))
-    return scaler.transform(ft.user_features(w.lines_with_user))
+    return scaler.transform(ft.user_features(
+        ix.order_lines_with_user(w.lines, w.tables.orders, ft.FEATURE_ORDER_COLUMNS)))
 
 
 def _standardize_sql(fit: str, apply: str) -> str:

@@ -130,7 +130,8 @@ FROM c JOIN uv USING (user_id) JOIN iv USING (product_id)
 def run_user_features(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Seven features per shopper, standardised once; writes features and scaler."""
     t = load_basket_tables(spark, base_dir)
-    lines = ix.order_lines_with_user(ix.union_order_lines(t.prior, t.train), t.orders)
+    lines = ix.order_lines_with_user(ix.union_order_lines(t.prior, t.train), t.orders,
+                                     ft.FEATURE_ORDER_COLUMNS)
     raw = ft.user_features(lines).transform(freeze)
     scaler = ft.fit_scaler(raw)
     scaler.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/scaler")
@@ -149,9 +150,10 @@ BUILD_USER_FEATURES_SQL = (f"WITH {_ORDERS}, {_LINES}, "
 def history_scaled_features(spark: SparkSession, base_dir: str) -> tuple[DataFrame, ft.FeatureScaler]:
     """All shoppers' features scaled with statistics fitted on history lines only."""
     t = load_basket_tables(spark, base_dir)
-    history = ix.order_lines_with_user(t.prior, t.orders)
+    history = ix.order_lines_with_user(t.prior, t.orders, ft.FEATURE_ORDER_COLUMNS)
     scaler = ft.fit_scaler(ft.user_features(history))
-    lines = ix.order_lines_with_user(ix.union_order_lines(t.prior, t.train), t.orders)
+    lines = ix.order_lines_with_user(ix.union_order_lines(t.prior, t.train), t.orders,
+                                     ft.FEATURE_ORDER_COLUMNS)
     return scaler.transform(ft.user_features(lines)), scaler
 
 
