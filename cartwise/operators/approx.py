@@ -1,8 +1,9 @@
 """Bounded-memory estimates for sizing and dashboards over very large tables.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 0.5%
-  relative standard deviation; a pair is counted through a 64-bit hash of
-  both ids, so no pair table is built.
+* Distinct counts use HyperLogLog sketches (``hll_sketch_agg``, Apache
+  DataSketches) with 2^16 buckets, a relative standard error near 0.4%; the
+  sketches are small, built per partition and merged, and a pair is counted
+  through a 64-bit hash of both ids, so no pair table is built.
 * Quantiles use the Greenwald-Khanna sketch of ``percentile_approx``; the
   rank error is ``1/accuracy`` of the row count.
 * Heavy products: a single-pass frequent-items sketch nominates candidates
@@ -21,17 +22,21 @@ from cartwise.operators.profiling import basket_sizes
 QUANTILES = [0.25, 0.5, 0.75, 0.9, 0.99]
 
 
+def _hll(col, lg_config_k: int):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k))
+
+
 def approx_dataset_volumes(orders: DataFrame, prior: DataFrame, train: DataFrame,
-                           rsd: float = 0.005) -> DataFrame:
-    users = orders.agg(F.approx_count_distinct("user_id", rsd).alias("users"))
+                           lg_config_k: int = 16) -> DataFrame:
+    users = orders.agg(_hll(F.col("user_id"), lg_config_k).alias("users"))
     lines = union_order_lines(prior, train)
     line_stats = lines.agg(
-        F.approx_count_distinct("product_id", rsd).alias("products"),
+        _hll(F.col("product_id"), lg_config_k).alias("products"),
         F.count(F.lit(1)).alias("lines"))
     pair_key = F.xxhash64("user_id", "product_id")
     pairs = (lines.where(F.col("product_id").isNotNull())
              .join(orders.select("order_id", "user_id").distinct(), "order_id")
-             .agg(F.approx_count_distinct(pair_key, rsd).alias("pairs")))
+             .agg(_hll(pair_key, lg_config_k).alias("pairs")))
     u = users.first()["users"]
     ls = line_stats.first()
     p = pairs.first()["pairs"]
