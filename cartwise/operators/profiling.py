@@ -87,32 +87,48 @@ def global_reorder_rate(prior: DataFrame) -> DataFrame:
                      F.avg(F.col("reordered").cast("double")).alias("reorder_rate"))
 
 
+def product_stats(prior: DataFrame) -> DataFrame:
+    """(product_id, purchases, reorders) over history lines with a product, repeats counted.
+
+    One partial-aggregated pass over the lines; every per-product table below
+    derives from this small table (one row per purchased product).
+    """
+    return (prior.where(F.col("product_id").isNotNull()).groupBy("product_id")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("purchases"),
+                 F.sum(F.col("reordered").cast("bigint")).cast("bigint").alias("reorders")))
+
+
+def reorder_rate_of(stats: DataFrame) -> DataFrame:
+    return stats.select("product_id", F.col("purchases").alias("total"), "reorders",
+                        (F.col("reorders") / F.col("purchases")).alias("reorder_rate"))
+
+
 def product_reorder_rate(prior: DataFrame) -> DataFrame:
-    agg = (prior.where(F.col("product_id").isNotNull()).groupBy("product_id")
-           .agg(F.count(F.lit(1)).cast("bigint").alias("total"),
-                F.sum(F.col("reordered").cast("bigint")).cast("bigint").alias("reorders")))
-    return agg.withColumn("reorder_rate", F.col("reorders") / F.col("total"))
+    return reorder_rate_of(product_stats(prior))
 
 
-def product_reorder_stats(prior: DataFrame) -> DataFrame:
-    return describe(product_reorder_rate(prior), "reorder_rate")
+def product_reorder_stats(prior: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+    return describe(reorder_rate_of(stats if stats is not None else product_stats(prior)),
+                    "reorder_rate")
 
 
 def product_purchases(prior: DataFrame) -> DataFrame:
     """(product_id, purchases) over history lines with a product, repeats counted."""
-    return (prior.where(F.col("product_id").isNotNull()).groupBy("product_id")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("purchases")))
+    return product_stats(prior).select("product_id", "purchases")
 
 
-def popularity_curve(prior: DataFrame) -> DataFrame:
-    ranked = global_row_number(product_purchases(prior),
-                               [F.col("purchases").desc(), F.col("product_id").asc()], "rank")
+def popularity_curve(prior: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+    counts = (stats if stats is not None else product_stats(prior)).select("product_id",
+                                                                          "purchases")
+    ranked = global_row_number(counts, [F.col("purchases").desc(), F.col("product_id").asc()],
+                               "rank")
     return ranked.select("product_id", "purchases", "rank",
                          F.log1p(F.col("purchases").cast("double")).alias("log_purchases"))
 
 
-def item_support_coverage(prior: DataFrame, threshold: int = 5) -> DataFrame:
-    counts = product_purchases(prior)
+def item_support_coverage(prior: DataFrame, threshold: int = 5,
+                          stats: DataFrame | None = None) -> DataFrame:
+    counts = stats if stats is not None else product_stats(prior)
     return counts.agg(
         F.count(F.lit(1)).cast("bigint").alias("products"),
         F.coalesce(F.sum(F.when(F.col("purchases") >= threshold, 1).otherwise(0)), F.lit(0))
@@ -120,20 +136,21 @@ def item_support_coverage(prior: DataFrame, threshold: int = 5) -> DataFrame:
     ).withColumn("share_5plus", _share(F.col("products_5plus"), F.col("products")))
 
 
-def popularity_concentration(prior: DataFrame, top_share: float = 0.1) -> DataFrame:
+def popularity_concentration(prior: DataFrame, top_share: float = 0.1,
+                             stats: DataFrame | None = None) -> DataFrame:
     """Share of history lines held by the top floor(top_share * n) products.
 
     The sum of the t largest counts does not depend on how ties are cut, so it
     is computed from the frequency table of count values (few distinct values,
     even for a huge catalog) instead of a full ranking.
     """
-    counts = product_purchases(prior)
+    counts = stats if stats is not None else product_stats(prior)
+    spark = prior.sparkSession
     freq = counts.groupBy("purchases").agg(F.count(F.lit(1)).alias("mult"))
     totals = counts.agg(F.count(F.lit(1)).alias("n"), F.sum("purchases").alias("total")).first()
     n = int(totals["n"])
     total = int(totals["total"] or 0)
     t = int(math.floor(n * top_share))
-    spark = prior.sparkSession
     if t <= 0 or total == 0:
         return spark.createDataFrame([(n, t, 0.0)], "products bigint, top_products bigint, share double")
     before = Window.orderBy(F.col("purchases").desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -193,10 +210,19 @@ def catalog_enrich(prior: DataFrame, products: DataFrame, aisles: DataFrame,
 
 
 def top_departments(prior: DataFrame, products: DataFrame, aisles: DataFrame,
-                    departments: DataFrame, k: int = 15) -> DataFrame:
-    lines = catalog_enrich(prior, products, aisles, departments)
-    counts = lines.groupBy("department").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
-    top = counts.orderBy(F.col("lines").desc(), F.col("department").asc()).limit(k)
+                    departments: DataFrame, k: int = 15, stats: DataFrame | None = None
+                    ) -> DataFrame:
+    """The k departments with the most history lines of catalog products.
+
+    Lines are first counted per product (partial aggregation absorbs the hot
+    product), then the one-row-per-product table is joined to the catalog, so
+    no line-level join is needed; the result equals counting enriched lines.
+    """
+    counts = (stats if stats is not None else product_stats(prior)).select("product_id",
+                                                                          "purchases")
+    per_dept = (counts.join(catalog(products, aisles, departments), "product_id")
+                .groupBy("department").agg(F.sum("purchases").cast("bigint").alias("lines")))
+    top = per_dept.orderBy(F.col("lines").desc(), F.col("department").asc()).limit(k)
     # At most k rows: the ordered window below runs over a bounded table.
     order = Window.orderBy(F.col("lines").desc(), F.col("department").asc())
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "department", "lines")
@@ -247,20 +273,26 @@ def dataset_volumes(orders: DataFrame, prior: DataFrame, products: DataFrame) ->
         "users bigint, orders bigint, products bigint, lines bigint, sparsity double")
 
 
-def dataset_summary(orders: DataFrame, prior: DataFrame, train: DataFrame,
-                    products: DataFrame) -> DataFrame:
-    """One row combining the headline single-row results."""
-    vol = dataset_volumes(orders, prior, products).first()
-    opu = orders_per_user_stats(orders).first()
-    cov = item_support_coverage(prior).first()
-    act = active_users(orders).first()
-    rr = global_reorder_rate(prior).first()
-    conc = popularity_concentration(prior).first()
-    last = last_basket_stats(train, orders).first()
-    row = (vol["users"], vol["products"], vol["lines"], vol["sparsity"], opu["users_5plus"],
-           opu["share_5plus"], cov["products_5plus"], cov["share_5plus"], act["active"],
-           rr["reorder_rate"], conc["share"], last["p50"])
-    return prior.sparkSession.createDataFrame([row], (
+def summary_row(volumes, per_user_stats, coverage, active, reorder, concentration,
+                last_basket, spark) -> DataFrame:
+    """Assemble the one-row summary from already computed one-row tables (as Rows)."""
+    row = (volumes["users"], volumes["products"], volumes["lines"], volumes["sparsity"],
+           per_user_stats["users_5plus"], per_user_stats["share_5plus"],
+           coverage["products_5plus"], coverage["share_5plus"], active["active"],
+           reorder["reorder_rate"], concentration["share"], last_basket["p50"])
+    return spark.createDataFrame([row], (
         "users bigint, products bigint, lines bigint, sparsity double, users_5plus bigint, "
         "share_5plus double, products_5plus bigint, products_share_5plus double, active bigint, "
         "reorder_rate double, top10_share double, last_basket_median double"))
+
+
+def dataset_summary(orders: DataFrame, prior: DataFrame, train: DataFrame,
+                    products: DataFrame) -> DataFrame:
+    """One row combining the headline single-row results."""
+    stats = product_stats(prior)
+    return summary_row(dataset_volumes(orders, prior, products).first(),
+                       orders_per_user_stats(orders).first(),
+                       item_support_coverage(prior, stats=stats).first(),
+                       active_users(orders).first(), global_reorder_rate(prior).first(),
+                       popularity_concentration(prior, stats=stats).first(),
+                       last_basket_stats(train, orders).first(), prior.sparkSession)

@@ -23,6 +23,7 @@ from cartwise.operators import profiling as pf
 from cartwise.operators.sampling import eval_user_sample, negative_sampling, sample_and_split
 from cartwise.operators.training import TrainConfig, train_network
 from cartwise.operators.validation import InvalidInputError, quarantine, validate_inputs
+from cartwise.functions.stats import describe
 from cartwise.plans.interactions import _ORDERS, _LINES, _features_sql, _standardize_sql
 from cartwise.session import freeze, fresh_work_dir
 from cartwise.sources import pairs_io
@@ -270,42 +271,56 @@ def evaluate_models(spark: SparkSession, base_dir: str) -> DataFrame:
 # -------------------------------------------------------------------- EDA
 
 def run_eda_report(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Write every exploratory summary table; return (table_name, rows) of what was written."""
+    """Write every exploratory summary table; return (table_name, rows) of what was written.
+
+    Three small intermediates are computed once and written to the shared
+    folder: distinct orders, per-order basket sizes and per-product counts.
+    Every summary derives from them, so the large line table is scanned only
+    for the tables that need line-level detail.
+    """
     t = load_basket_tables(spark, base_dir)
-    per_user = pf.orders_per_user(t.orders)
-    sizes = pf.basket_sizes(t.prior)
-    gaps = ix.distinct_orders(t.orders, "days_since_prior_order")
-    curve = pf.popularity_curve(t.prior)
+    orders = ix.distinct_orders(t.orders).transform(freeze)
+    sizes = pf.basket_sizes(t.prior).transform(freeze)
+    stats = pf.product_stats(t.prior).transform(freeze)
+    per_user = pf.orders_per_user(orders)
+    curve = pf.popularity_curve(t.prior, stats=stats)
     tables = {
-        "dataset_volumes": pf.dataset_volumes(t.orders, t.prior, t.products),
-        "orders_per_user_stats": pf.orders_per_user_stats(t.orders),
+        "dataset_volumes": pf.dataset_volumes(orders, t.prior, t.products),
+        "orders_per_user_stats": pf.orders_per_user_stats(orders),
         "orders_per_user_hist": pf.histogram(per_user, "orders", 50),
         "orders_per_user_hist_30": pf.histogram(per_user.where(F.col("orders") <= 30), "orders", 30),
-        "basket_size_stats": pf.basket_size_stats(t.prior),
+        "basket_size_stats": describe(sizes, "basket_size"),
         "basket_size_hist_40": pf.histogram(sizes.where(F.col("basket_size") <= 40),
                                             "basket_size", 40),
         "global_reorder_rate": pf.global_reorder_rate(t.prior),
-        "product_reorder_rate": pf.product_reorder_rate(t.prior),
-        "product_reorder_stats": pf.product_reorder_stats(t.prior),
+        "product_reorder_rate": pf.reorder_rate_of(stats),
+        "product_reorder_stats": pf.product_reorder_stats(t.prior, stats=stats),
         "popularity_curve": curve,
         "log_popularity_hist": pf.histogram(curve, "log_purchases", 50),
-        "item_support_coverage": pf.item_support_coverage(t.prior),
-        "popularity_concentration": pf.popularity_concentration(t.prior),
-        "orders_by_weekday": pf.orders_by_weekday(t.orders),
-        "orders_by_hour": pf.orders_by_hour(t.orders),
-        "order_gap_stats": pf.order_gap_stats(t.orders),
-        "order_gap_hist": pf.histogram(gaps, "days_since_prior_order", 30),
-        "top_departments": pf.top_departments(t.prior, t.products, t.aisles, t.departments),
-        "user_diversity_stats": pf.user_diversity_stats(t.prior, t.orders),
-        "last_basket_stats": pf.last_basket_stats(t.train, t.orders),
-        "active_users": pf.active_users(t.orders),
-        "dataset_summary": pf.dataset_summary(t.orders, t.prior, t.train, t.products),
+        "item_support_coverage": pf.item_support_coverage(t.prior, stats=stats),
+        "popularity_concentration": pf.popularity_concentration(t.prior, stats=stats),
+        "orders_by_weekday": pf.orders_by_weekday(orders),
+        "orders_by_hour": pf.orders_by_hour(orders),
+        "order_gap_stats": pf.order_gap_stats(orders),
+        "order_gap_hist": pf.histogram(orders.select("days_since_prior_order"),
+                                       "days_since_prior_order", 30),
+        "top_departments": pf.top_departments(t.prior, t.products, t.aisles, t.departments,
+                                              stats=stats),
+        "user_diversity_stats": pf.user_diversity_stats(t.prior, orders),
+        "last_basket_stats": pf.last_basket_stats(t.train, orders),
+        "active_users": pf.active_users(orders),
     }
-    written = []
+    written = {}
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-        written.append((name, spark.read.parquet(f"{out_dir}/{name}").count()))
-    return spark.createDataFrame(written, "table_name string, rows bigint")
+        written[name] = spark.read.parquet(f"{out_dir}/{name}")
+    summary = pf.summary_row(*[written[n].first() for n in (
+        "dataset_volumes", "orders_per_user_stats", "item_support_coverage", "active_users",
+        "global_reorder_rate", "popularity_concentration", "last_basket_stats")], spark)
+    summary.write.mode("overwrite").parquet(f"{out_dir}/dataset_summary")
+    written["dataset_summary"] = spark.read.parquet(f"{out_dir}/dataset_summary")
+    return spark.createDataFrame([(name, df.count()) for name, df in written.items()],
+                                 "table_name string, rows bigint")
 
 
 def eda_report(spark: SparkSession, base_dir: str) -> DataFrame:

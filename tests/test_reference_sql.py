@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 
 from cartwise.plans import exploration, interactions, models, serving, stages
@@ -108,3 +110,30 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     expected = run_sql(odd_dir, sql)
     assert_same_rows(job(spark, odd_dir), expected, list(expected.columns))
+
+
+REPORT_TABLES = {
+    "dataset_volumes": exploration.DATASET_VOLUMES_SQL,
+    "orders_per_user_stats": exploration.ORDERS_PER_USER_STATS_SQL,
+    "orders_per_user_hist": exploration.HISTOGRAM_SQL,
+    "orders_per_user_hist_30": exploration.ORDERS_PER_USER_HISTOGRAM_30_SQL,
+    "basket_size_stats": exploration.BASKET_SIZE_STATS_SQL,
+    "basket_size_hist_40": exploration.BASKET_SIZE_HISTOGRAM_SQL,
+    "product_reorder_rate": exploration.PRODUCT_REORDER_RATE_SQL,
+    "popularity_curve": exploration.POPULARITY_CURVE_SQL,
+    "log_popularity_hist": exploration.LOG_POPULARITY_HISTOGRAM_SQL,
+    "order_gap_hist": exploration.ORDER_GAP_HISTOGRAM_SQL,
+    "top_departments": exploration.TOP_DEPARTMENTS_SQL,
+    "active_users": exploration.ACTIVE_USERS_SQL,
+    "dataset_summary": exploration.DATASET_SUMMARY_SQL,
+}
+
+
+def test_report_tables_match_reference_sql(spark, odd_dir):
+    out = tempfile.mkdtemp(prefix="eda-report-")
+    index = {r.table_name: r.rows for r in stages.run_eda_report(spark, odd_dir, out).collect()}
+    assert len(index) == 22
+    for name, sql in REPORT_TABLES.items():
+        expected = run_sql(odd_dir, sql)
+        assert_same_rows(spark.read.parquet(f"{out}/{name}"), expected, list(expected.columns))
+        assert index[name] == len(expected)
