@@ -25,7 +25,7 @@ from cartwise.operators.training import TrainConfig, train_network
 from cartwise.operators.validation import InvalidInputError, quarantine, validate_inputs
 from cartwise.functions.stats import describe
 from cartwise.plans.interactions import _ORDERS, _LINES, _features_sql, _standardize_sql
-from cartwise.session import freeze, fresh_work_dir
+from cartwise.session import freeze, fresh_work_dir, read_written
 from cartwise.sources import pairs_io
 from cartwise.sources.tables import load_basket_tables
 
@@ -67,7 +67,7 @@ def run_preprocess(spark: SparkSession, base_dir: str, out_dir: str, n_negatives
                                   n_negatives, seed)
     pairs = positives.unionByName(negatives)
     pairs.write.mode("overwrite").parquet(f"{out_dir}/pairs")
-    return spark.read.parquet(f"{out_dir}/pairs")
+    return read_written(spark, f"{out_dir}/pairs", pairs)
 
 
 def preprocess_interaction_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def run_user_item_matrix(spark: SparkSession, base_dir: str, out_dir: str,
                                               min_item_interactions, binary)
     pairs_io.write_vocabularies(users, items, out_dir)
     cells.write.mode("overwrite").parquet(f"{out_dir}/matrix")
-    return spark.read.parquet(f"{out_dir}/matrix")
+    return read_written(spark, f"{out_dir}/matrix", cells)
 
 
 def build_user_item_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -136,8 +136,9 @@ def run_user_features(spark: SparkSession, base_dir: str, out_dir: str) -> DataF
     raw = ft.user_features(lines).transform(freeze)
     scaler = ft.fit_scaler(raw)
     scaler.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/scaler")
-    scaler.transform(raw).write.mode("overwrite").parquet(f"{out_dir}/features")
-    return spark.read.parquet(f"{out_dir}/features")
+    scaled = scaler.transform(raw)
+    scaled.write.mode("overwrite").parquet(f"{out_dir}/features")
+    return read_written(spark, f"{out_dir}/features", scaled)
 
 
 def build_user_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -313,12 +314,12 @@ def run_eda_report(spark: SparkSession, base_dir: str, out_dir: str) -> DataFram
     written = {}
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-        written[name] = spark.read.parquet(f"{out_dir}/{name}")
+        written[name] = read_written(spark, f"{out_dir}/{name}", df)
     summary = pf.summary_row(*[written[n].first() for n in (
         "dataset_volumes", "orders_per_user_stats", "item_support_coverage", "active_users",
         "global_reorder_rate", "popularity_concentration", "last_basket_stats")], spark)
     summary.write.mode("overwrite").parquet(f"{out_dir}/dataset_summary")
-    written["dataset_summary"] = spark.read.parquet(f"{out_dir}/dataset_summary")
+    written["dataset_summary"] = read_written(spark, f"{out_dir}/dataset_summary", summary)
     return spark.createDataFrame([(name, df.count()) for name, df in written.items()],
                                  "table_name string, rows bigint")
 

@@ -117,9 +117,15 @@ def freeze(df: DataFrame, name: str = "frozen") -> DataFrame:
     """Write ``df`` once to a new Parquet table under the checkpoint root and read it back.
 
     This cuts lineage like a reliable checkpoint but computes the input a
-    single time, and the result survives the loss of any executor.
+    single time, and the result survives the loss of any executor.  The known
+    schema is passed to the reader, so reading back starts no inference job.
     """
     spark = df.sparkSession
     path = fresh_work_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return read_written(spark, path, df)
+
+
+def read_written(spark: SparkSession, path: str, written: DataFrame) -> DataFrame:
+    """Read back a Parquet table this job just wrote from ``written``, with its schema."""
+    return spark.read.schema(written.schema).parquet(path)
