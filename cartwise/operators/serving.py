@@ -3,10 +3,10 @@
 Requests are validated before any scoring: a null user, a list length outside
 1..50 (or null) and a user unknown to the model are rejected with a reason.
 Each distinct requesting user is scored once, for the longest list any of
-their requests asks for; the list is packed into one array row per user so
-the join back to requests (where one heavy user may issue a large share of
-all requests) carries one small row per user, and each request slices its
-own length from it.
+their requests asks for; the list is packed into one array row per user and
+each request slices its own length from it.  One user may issue a large
+share of all requests, so joins from requests to per-user tables send the
+heavy users' rows through a broadcast of just their rows and shuffle the rest.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.functions.joins import hot_keys, skew_aware_join
 from cartwise.operators import network as nw
+from cartwise.session import freeze
 
 MAX_K = 50
 
@@ -24,10 +26,14 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def classify_requests(requests: DataFrame, user_vocab: DataFrame, max_k: int = MAX_K) -> DataFrame:
-    """Add ``user_idx`` (null if unknown) and ``outcome``: the first failing check, or 'ok'."""
+def classify_requests(requests: DataFrame, user_vocab: DataFrame, max_k: int = MAX_K,
+                      hot_users: list | None = None) -> DataFrame:
+    """Add ``user_idx`` (null if unknown) and ``outcome``: the first failing check, or 'ok'.
+
+    ``hot_users`` are user ids found by ``hot_keys`` on the same requests.
+    """
     vocab = user_vocab.select(F.col("id").alias("user_id"), F.col("idx").alias("user_idx"))
-    known = requests.join(vocab, "user_id", "left")
+    known = skew_aware_join(requests, vocab, "user_id", "left", hot=hot_users)
     outcome = (F.when(F.col("user_id").isNull(), "null_user")
                .when(F.col("k").isNull() | (F.col("k") < 1) | (F.col("k") > max_k), "bad_k")
                .when(F.col("user_idx").isNull(), "unknown_user")
@@ -57,6 +63,12 @@ def request_validation(requests: DataFrame, user_vocab: DataFrame, max_k: int =
                                     F.countDistinct("user_id").cast("bigint").alias("users")))
 
 
+def prepare_requests(requests: DataFrame) -> tuple[DataFrame, list]:
+    """Distinct requests written once, and the user ids holding a large share of them."""
+    distinct = distinct_requests(requests).transform(freeze)
+    return distinct, hot_keys(distinct, "user_id")
+
+
 REJECT_REASONS = {"null_user": "null user", "bad_k": "k out of 1..50 or null",
                   "unknown_user": "unknown user"}
 
@@ -120,7 +132,7 @@ def recommend_for_users(model: nw.NetworkModel, user_ids: DataFrame, user_vocab:
 
 
 def answer_requests(model: nw.NetworkModel, classified: DataFrame, item_vocab: DataFrame,
-                    max_k: int = MAX_K) -> DataFrame:
+                    max_k: int = MAX_K, hot_users: list | None = None) -> DataFrame:
     """(request_id, user_id, rank, product_id, score, requested_at) for valid requests.
 
     Items are ranked by probability, ties by product id (item indices follow
@@ -133,9 +145,15 @@ def answer_requests(model: nw.NetworkModel, classified: DataFrame, item_vocab: D
         return valid.select("request_id", "user_id", F.lit(0).alias("rank"),
                             F.lit(None).cast("bigint").alias("product_id"),
                             F.lit(None).cast("double").alias("score"), "requested_at").where("false")
+    # One row per requesting user; written once because both sides of the
+    # skew-aware join read it.
     lists = user_lists(model, need.select("user_idx"), item_vocab, min(int(kmax), max_k),
-                       rank_by="probability")
-    joined = valid.join(lists, "user_idx")
+                       rank_by="probability").transform(freeze)
+    hot_idx = None
+    if hot_users is not None:
+        hot_idx = [r["user_idx"] for r in valid.where(F.col("user_id").isin(hot_users))
+                   .select("user_idx").distinct().collect()] if hot_users else []
+    joined = skew_aware_join(valid, lists, "user_idx", hot=hot_idx)
     picked = joined.select("request_id", "user_id", "requested_at",
                            F.explode(F.slice("recs", 1, F.col("k"))).alias("r"))
     return picked.select("request_id", "user_id", F.col("r.rank").cast("int").alias("rank"),

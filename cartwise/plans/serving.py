@@ -13,7 +13,7 @@ from cartwise.operators import network as nw
 from cartwise.operators import serving as sv
 from cartwise.plans.context import Workload
 from cartwise.plans.models import _O, _VOCAB, _logit_sql
-from cartwise.session import fresh_work_dir
+from cartwise.session import freeze, fresh_work_dir
 
 
 def request_validation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,12 +75,12 @@ def serve_requests(spark: SparkSession, requests: DataFrame, model: nw.NetworkMo
     Writes ``rejected`` (request columns and a reason) and ``answers``
     partitioned by request date, each overwritten on a rerun.
     """
-    classified = sv.classify_requests(sv.distinct_requests(requests), user_vocab).persist()
+    distinct, hot = sv.prepare_requests(requests)
+    classified = sv.classify_requests(distinct, user_vocab, hot_users=hot).transform(freeze)
     sv.rejected_requests(classified).write.mode("overwrite").parquet(f"{out_dir}/rejected")
-    answers = sv.answer_requests(model, classified, item_vocab)
+    answers = sv.answer_requests(model, classified, item_vocab, hot_users=hot)
     (answers.withColumn("request_date", F.to_date("requested_at"))
      .write.mode("overwrite").partitionBy("request_date").parquet(f"{out_dir}/answers"))
-    classified.unpersist()
     return (spark.read.parquet(f"{out_dir}/answers")
             .select("request_id", "user_id", "rank", "product_id", "score"))
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.functions.joins import hot_keys
 from cartwise.operators import network as nw
 from cartwise.operators import serving as sv
 from cartwise.plans.context import Workload
@@ -61,10 +62,12 @@ def run_stream_recommend_requests(spark: SparkSession, folder: str, model: nw.Ne
                        .where(F.col("request_date").isin(dates) & (F.col("batch") < batch_id))
                        .select("request_id"))
             fresh = fresh.join(earlier, "request_id", "left_anti")
-        classified = sv.classify_requests(fresh.drop("request_date"), user_vocab).persist()
+        hot = hot_keys(fresh, "user_id")
+        classified = sv.classify_requests(fresh.drop("request_date"), user_vocab,
+                                          hot_users=hot).persist()
         part = f"batch={batch_id}"
         sv.rejected_requests(classified).write.mode("overwrite").parquet(f"{rejected_path}/{part}")
-        sv.answer_requests(model, classified, item_vocab).drop("requested_at") \
+        sv.answer_requests(model, classified, item_vocab, hot_users=hot).drop("requested_at") \
             .write.mode("overwrite").parquet(f"{answers_path}/{part}")
         (classified.select("request_id", F.to_date("requested_at").alias("request_date"),
                            F.lit(batch_id).alias("batch"))

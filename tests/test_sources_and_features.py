@@ -200,3 +200,17 @@ def test_vocabulary_json_map_comes_back_as_integers(spark):
     back = pairs_io.read_vocabulary_json_map(spark, os.path.join(folder, "item_vocab.json"))
     assert back.dtypes == [("id", "bigint"), ("idx", "bigint")]
     assert sorted(map(tuple, back.collect())) == [(100, 0), (101, 1), (2000, 2)]
+
+
+def test_skew_aware_join_equals_plain_join(spark):
+    from cartwise.functions.joins import hot_keys, skew_aware_join
+    big_rows = [(1, i) for i in range(300)] + [(k, k) for k in range(2, 60)] + [(None, 7)]
+    big = spark.createDataFrame(big_rows, "user_id long, v long")
+    small = spark.createDataFrame([(k, k * 10) for k in range(1, 50)], "user_id long, w long")
+    assert hot_keys(big, "user_id", 0.1) == [1]
+    for how in ("inner", "left"):
+        plain = sorted(map(tuple, big.join(small, "user_id", how).collect()),
+                       key=lambda t: tuple((x is None, x) for x in t))
+        split = sorted(map(tuple, skew_aware_join(big, small, "user_id", how, 0.1).collect()),
+                       key=lambda t: tuple((x is None, x) for x in t))
+        assert plain == split
