@@ -18,7 +18,7 @@ from cartwise.plans.context import Workload
 from cartwise.session import fresh_work_dir
 from cartwise.sources import pairs_io
 
-# SQL building blocks shared by the reference queries below.
+# SQL building blocks shared by the reference SQL statements below.
 _ORDERS = "o AS (SELECT DISTINCT * FROM basket_orders)"
 _LINES = ("l AS (SELECT order_id, product_id, add_to_cart_order, reordered FROM order_products_prior "
           "UNION ALL SELECT order_id, product_id, add_to_cart_order, reordered "
