@@ -19,7 +19,7 @@ SPACES = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 #: Texts are worked on in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[ord(c) for c in SPACES]] = True
