@@ -57,9 +57,19 @@ def update_groups(spark: SparkSession, ledger_folder: str, state_folder: str) ->
                         keeper["file"].alias("keep_file"))
 
 
+def _short(digest: Column | str) -> Column:
+    """Eight bytes that stand for a digest where a rare mix-up does no harm."""
+    return F.xxhash64(digest)
+
+
 def _differing_texts(texts: DataFrame, hits: DataFrame) -> DataFrame:
-    """Digests under which a text differs from that of the document that stays."""
-    copies = texts.join(hits, "digest")
+    """Digests under which a text differs from that of the document that stays.
+
+    A list of eight bytes per hit, written first so that the planner knows its
+    size, sorts out the documents without copies before texts are shuffled.
+    """
+    short = freeze(hits.select(_short("digest").alias("short")).distinct(), "hit_list")
+    copies = (texts.join(short, _short("digest") == F.col("short"), "left_semi").join(hits, "digest"))
     kept = (copies.where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
             .groupBy("digest").agg(F.first("text").alias("kept_text")))
     return copies.join(kept, "digest").where("text <> kept_text").select("digest").distinct()
@@ -78,22 +88,20 @@ def _groups_by_text(texts: DataFrame, ledger: DataFrame, shared: DataFrame) -> D
         F.col("keeper.row").alias("keep_row"), F.col("keeper.file").alias("keep_file"))
 
 
-def duplicate_groups(docs: DataFrame, row: Column | None = None,
-                     digest: Callable[[Column], Column] = sha256) -> DataFrame:
+def duplicate_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """One row per row of ``docs``: its digest, its group and whether it stays.
 
     Texts are equal when identical; null counts as empty.  Of equal texts the
     largest ``doc_id`` stays; among rows that repeat it, one does.  Returns
-    ``doc_id``, ``row``, ``digest``, ``group_size``, ``keep_id``, ``keep_file``
-    and ``kept``.  ``row`` may name a column that numbers the rows.
+    ``doc_id``, ``digest``, ``group_size``, ``keep_id``, ``keep_file`` and
+    ``kept``; other columns are ignored.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
     folder = fresh_work_dir(spark, "exact_dedup")
     entries = docs.select(digest(text).alias("digest"), doc_id,
-                          (F.monotonically_increasing_id() if row is None else row).alias("row"),
-                          F.input_file_name().alias("file"))
+                          F.monotonically_increasing_id().alias("row"), F.input_file_name().alias("file"))
     entries.write.parquet(f"{folder}/ledger")
     ledger = spark.read.schema(LEDGER).parquet(f"{folder}/ledger")
     groups = update_groups(spark, f"{folder}/ledger", f"{folder}/state")
@@ -108,15 +116,27 @@ def duplicate_groups(docs: DataFrame, row: Column | None = None,
     else:
         found = found.join(shared, "digest", "left_anti").select(columns).union(
             _groups_by_text(texts, ledger, shared).select(columns))
-    return found.withColumn("kept", F.col("row") == F.col("keep_row")).drop("keep_row")
+    return found.withColumn("kept", F.col("row") == F.col("keep_row")).drop("row", "keep_row")
 
 
 def keep_distinct(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another row keeps; columns are unchanged."""
-    row = unused_name(docs, "row_no")
-    landed = freeze(docs.withColumn(row, F.monotonically_increasing_id()), "landed")
-    stay = duplicate_groups(landed, F.col(row)).where("kept").select(F.col("row").alias(row))
-    return landed.join(stay, row, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """``docs`` without the rows whose text another row keeps; columns are unchanged.
+
+    Dropped rows are named by id and text.  Where a row that stays is repeated
+    with the same id, all but one of its repeats go as well.
+    """
+    gone = freeze(duplicate_groups(docs).where("not kept").select(
+        _short(F.struct("doc_id", "digest")).alias("row_key"),
+        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("repeats")).distinct(), "dropped")
+    name = unused_name(docs, "row_key")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    keyed = docs.withColumn(name, _short(F.struct(F.col("doc_id").cast("bigint"), sha256(text))))
+    dropped = gone.select(F.col("row_key").alias(name))
+    kept = keyed.join(dropped, name, "left_anti")
+    repeated = gone.where("repeats").select(F.col("row_key").alias(name))
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(repeated, name, "left_semi").dropDuplicates([name]))
+    return kept.drop(name)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

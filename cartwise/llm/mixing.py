@@ -197,17 +197,20 @@ def copy_counts(units: DataFrame, weights: Sequence[float] = WEIGHTS, share: flo
 def mix_documents(docs: DataFrame, seed: int = SEED, **options) -> DataFrame:
     """``docs`` with every row repeated as often as the mix takes it; columns are unchanged.
 
-    Each row is a unit of its own, also when ids repeat or are null.  Rows
-    without words are left out unless their source is taken whole.
+    Rows that are equal in id, source and text are one unit and share their
+    number of copies.  Rows without words are left out unless their source is
+    taken whole.
     """
-    key = unused_name(docs, "row_key")
-    kept = freeze(docs.withColumn(key, F.monotonically_increasing_id()), "mix_input")
-    units = kept.select(F.col(key).alias("key"), F.col("source"), count_words(F.col("text").cast("string"))
-                        .alias("size"))
-    taken = copy_counts(units, seed=seed, **options).where("copies > 0")
-    times = unused_name(docs, "copy")
-    repeats = taken.select(F.col("key").alias(key), F.explode(F.sequence(F.lit(1), "copies")).alias(times))
-    return kept.join(repeats, key).select(*[F.col(f"`{c}`") for c in docs.columns])
+    unit, times, copy = (unused_name(docs, n) for n in ("unit", "times", "copy"))
+    text, source = F.col("text").cast("string"), F.col("source").cast("string")
+    own_key = F.xxhash64(F.col("doc_id").cast("bigint"), source, text)
+    units = (docs.select(own_key.alias("key"), source.alias("source"), count_words(text).alias("size"))
+             .groupBy("key", "source").agg(F.sum("size").alias("size")))
+    taken = freeze(copy_counts(units, seed=seed, **options).where("copies > 0").select(
+        F.col("key").alias(unit), F.col("copies").alias(times)), "copies")
+    return (docs.withColumn(unit, own_key).join(taken, unit)
+            .withColumn(copy, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(times))))
+            .select(*[F.col(f"`{c}`") for c in docs.columns]))
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

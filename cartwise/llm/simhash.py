@@ -207,11 +207,14 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """The rows of ``docs`` whose ``doc_id`` is the smallest of their near-duplicate group.
 
     All columns stay as they are.  Rows without an id cannot be told apart and
-    all stay; rows that repeat the kept id stay too.
+    all stay; rows that repeat the kept id stay too.  The list of dropped ids is
+    written first, so the planner knows its size: texts are only shuffled when
+    the list is too long to broadcast.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
     gone = unused_name(docs, "dropped_id")
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(gone)).distinct()
+    dropped = freeze(groups.where("doc_id <> component_id")
+                     .select(F.col("doc_id").alias(gone)).distinct(), "dropped_ids")
     return docs.join(dropped, docs["doc_id"] == F.col(gone), "left_anti")
 
 

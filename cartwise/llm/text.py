@@ -35,13 +35,8 @@ def words(text: Column) -> Column:
 
 
 def count_words(text: Column) -> Column:
-    """Number of words (bigint); null has none.
-
-    Every run of white space becomes one space, so words are the gaps plus one.
-    """
-    spaced = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "))
-    gaps = F.length(spaced) - F.length(F.translate(spaced, " ", ""))
-    return F.when(spaced == "", 0).otherwise(gaps + 1).cast("bigint")
+    """Number of words (bigint); null has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
 
 
 def unused_name(df: DataFrame, stem: str) -> str:
