@@ -7,8 +7,8 @@ again.  A process keeps the words it has met, up to ``MEMO_WORDS``.
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -27,34 +27,49 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._memo: dict[bytes, bytes] = {}
 
-    def _encode(self, words: Iterable[bytes]) -> None:
-        words = list(words)
+    def _encode(self, words: list[bytes]) -> None:
         found = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words],
                                                   add_special_tokens=False)
-        self._memo.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(words, found))
+        for word, encoding in zip(words, found):
+            self._memo[word] = np.array(encoding.ids, dtype="<u4").tobytes()
 
-    def _learn(self, words: set[bytes]) -> None:
-        parts = {}
+    def _learn(self, words: list[bytes]) -> None:
+        memo, cut, whole, new = self._memo, [], [], set()
         for word in words:
-            # Special tokens are matched as written, so words that may hold one stay whole.
-            plain = word if b"<|" in word else word.lower()
-            cut = None if b"<|" in word else _STEM.fullmatch(plain)
-            parts[word] = cut.groups() if cut else (plain,)
-        self._encode({p for found in parts.values() for p in found} - self._memo.keys())
-        memo = self._memo
-        memo.update((w, b"".join([memo[p] for p in found])) for w, found in parts.items())
+            # Special tokens are matched as written, so words that may hold one stay as they are.
+            special = b"<|" in word
+            plain = word if special else word.lower()
+            parts = None if special else _STEM.fullmatch(plain)
+            if parts:
+                stem, end = parts.groups()
+                cut.append((word, stem, end))
+                new.add(stem)
+                new.add(end)
+            else:
+                whole.append((word, plain))
+                new.add(plain)
+        self._encode([w for w in new if w not in memo])
+        for word, plain in whole:
+            memo[word] = memo[plain]
+        for word, stem, end in cut:
+            memo[word] = memo[stem] + memo[end]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each UTF-8 text; ``bytes.split`` cuts at the six white-space bytes only."""
         split = [t.split() for t in texts]
         if len(self._memo) > MEMO_WORDS:
             self._memo.clear()
-        self._learn(set().union(*split) - self._memo.keys())
-        get = self._memo.__getitem__
+        memo = self._memo
+        self._learn([w for w in set().union(*split) if w not in memo])
+        get = memo.__getitem__
         return [b"".join(map(get, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
-    """One encoder per process, so that its memory of words serves all tasks."""
+    """One encoder per process, so that its memory of words serves all tasks.
+
+    Spark runs a task per core, so the tokenizer starts no threads of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(path)
