@@ -74,7 +74,7 @@ def _differing_texts(texts: DataFrame, hits: DataFrame) -> DataFrame:
     copies = (texts.join(short, _short("digest") == F.col("short"), "left_semi").join(hits, "digest"))
     kept = (copies.where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
             .groupBy("digest").agg(F.first("text").alias("kept_text")))
-    return copies.join(kept, "digest").where("text <> kept_text").select("digest").distinct()
+    return copies.join(kept, "digest").where("text <> kept_text").select("digest")
 
 
 def _groups_by_text(texts: DataFrame, ledger: DataFrame, shared: DataFrame) -> DataFrame:
@@ -110,7 +110,8 @@ def duplicate_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha25
 
     hits = freeze(groups.where("group_size > 1").select("digest", "keep_id"), "hits")
     texts = docs.select(digest(text).alias("digest"), doc_id, text.alias("text"))
-    shared = freeze(_differing_texts(texts, hits), "shared_digests")
+    # Distinct only after it is written: the comparison may then split a digest with many copies.
+    shared = freeze(_differing_texts(texts, hits), "shared_digests").distinct()
     found = ledger.drop("file").join(groups, "digest")
     columns = ["doc_id", "row", "digest", "group_size", "keep_id", "keep_row", "keep_file"]
     if shared.isEmpty():

@@ -23,14 +23,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.functions.ranking import global_row_number
-from cartwise.llm.text import read_table, runs, text_bytes, text_slices
+from cartwise.llm.text import read_table, runs, text_bytes, text_slices, unused_name
 from cartwise.session import freeze, ship_package
 
 BUCKETS = 10_000
@@ -123,20 +122,23 @@ def _narrow(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
 
-def log_weight(log_ratio: np.ndarray):
-    """A column function: summed log ratio of a text's n-grams; 0 for a text without any."""
+def log_weights(texts: pa.Array, log_ratio: np.ndarray) -> np.ndarray:
+    """Summed log ratio of each text's n-grams; 0 for a text without any."""
+    gram, doc = ngram_buckets(texts, len(log_ratio))
+    return np.bincount(doc, weights=log_ratio[gram], minlength=len(texts))
 
-    @F.pandas_udf("double")
-    def weigh(texts):
-        out = []
-        batch = pa.RecordBatch.from_arrays([pa.array(texts, type=pa.string(), from_pandas=True)],
-                                           ["text"])
-        for part in text_slices(batch):
-            gram, doc = ngram_buckets(part["text"], len(log_ratio))
-            out.append(np.bincount(doc, weights=log_ratio[gram], minlength=part.num_rows))
-        return pd.Series(np.concatenate(out) if out else np.empty(0))
 
-    return weigh
+def _weighed(docs: DataFrame, log_ratio: np.ndarray) -> DataFrame:
+    """``doc_id`` and ``log_weight`` of every row."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.array(log_weights(part["text"], log_ratio))],
+                    ["doc_id", "log_weight"])
+
+    return _narrow(docs).mapInArrow(run, "doc_id bigint, log_weight double")
 
 
 def gumbel(seed: int, *keys: Column | str) -> Column:
@@ -155,17 +157,18 @@ def _size_of_draw(scored: DataFrame, labels: DataFrame, target_share: float) ->
 
 def resample(docs: DataFrame, labels: DataFrame, k: int | None = None,
              target_share: float = TARGET_SHARE, buckets: int = BUCKETS,
-             max_labelled: int = MAX_LABELLED, seed: int = SEED) -> tuple[DataFrame, float]:
+             max_labelled: int = MAX_LABELLED, seed: int = SEED
+             ) -> tuple[DataFrame, tuple[np.ndarray, float]]:
     """Weigh every document and find where the ``k`` largest noisy weights end.
 
     Returns one row per document (``doc_id``, ``log_weight``, ``draw``,
-    ``kept``) and the smallest kept ``draw``.  ``draw`` is the weight plus
+    ``kept``), the log ratios and the smallest kept ``draw``.  ``draw`` is the weight plus
     Gumbel noise; rows that tie with the ``k``-th are kept, so repeated rows
     share their fate.  Null and empty texts weigh 0 and are drawn like others.
     With no good label every document is kept.
     """
     ratio = fit_log_ratio(docs, labels, buckets, max_labelled, seed)
-    scored = freeze(_narrow(docs).select("doc_id", log_weight(ratio)("text").alias("log_weight"))
+    scored = freeze(_weighed(docs, ratio)
                     .withColumn("draw", F.col("log_weight") + gumbel(seed, "doc_id")), "weights")
     if k is None:
         k = _size_of_draw(scored, labels, target_share)
@@ -181,8 +184,17 @@ def keep_resampled(docs: DataFrame, labels: DataFrame, seed: int = SEED, **optio
     Weights are computed anew while filtering, so texts are not shuffled.
     """
     _, (ratio, least) = resample(docs, labels, seed=seed, **options)
-    draw = log_weight(ratio)(F.col("text").cast("string")) + gumbel(seed, F.col("doc_id").cast("bigint"))
-    return docs.where(draw >= F.lit(least))
+    noise, text = unused_name(docs, "noise"), unused_name(docs, "plain_text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, text):
+                draw = log_weights(part[text], ratio) + np.asarray(part[noise])
+                yield part.select(names).filter(pa.array(draw >= least))
+
+    names = docs.columns
+    return (docs.withColumn(noise, gumbel(seed, F.col("doc_id").cast("bigint")))
+            .withColumn(text, F.col("text").cast("string")).mapInArrow(run, docs.schema))
 
 
 def importance_resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
