@@ -14,6 +14,8 @@ its own.
 
 ``k`` follows from the labels: it is the number of documents whose weight
 reaches the level that ``target_share`` of the labelled good documents reach.
+Half of these make the target model and the other half set the level, so that
+it holds for documents which the model has not seen.
 Counts cover every document; only the good examples of the target model are a
 sample, of at most ``max_labelled`` labelled rows.
 """
@@ -96,6 +98,11 @@ def _ngram_counts(docs: DataFrame, good_ids: np.ndarray, buckets: int) -> DataFr
     return parts.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
 
 
+def _sets_level(seed: int) -> Column:
+    """Whether a labelled document sets the level instead of making the target model."""
+    return F.pmod(F.xxhash64(F.lit(seed + 1), F.col("doc_id").cast("bigint")), F.lit(2)) == 1
+
+
 def fit_log_ratio(docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS,
                   max_labelled: int = MAX_LABELLED, seed: int = SEED) -> np.ndarray:
     """Log ratio of target to raw probability for each bucket, with add-one smoothing.
@@ -107,7 +114,8 @@ def fit_log_ratio(docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS,
     ship_package(docs.sparkSession)
     sample = (labels.where("doc_id is not null and quality is not null").select("doc_id", "quality")
               .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "quality").limit(max_labelled))
-    good = np.array([r[0] for r in sample.where("quality = 1").select("doc_id").collect()],
+    good = np.array([r[0] for r in sample.where("quality = 1").where(~_sets_level(seed))
+                     .select("doc_id").collect()],
                     dtype=np.int64)
     counts = np.zeros((2, buckets))
     for r in _ngram_counts(_narrow(docs), good, buckets).collect():  # one small row per bucket
@@ -125,7 +133,7 @@ def _narrow(docs: DataFrame) -> DataFrame:
 def log_weights(texts: pa.Array, log_ratio: np.ndarray) -> np.ndarray:
     """Summed log ratio of each text's n-grams; 0 for a text without any."""
     gram, doc = ngram_buckets(texts, len(log_ratio))
-    return np.bincount(doc, weights=log_ratio[gram], minlength=len(texts))
+    return np.bincount(doc, weights=log_ratio[gram], minlength=len(texts)).astype(np.float64)
 
 
 def _weighed(docs: DataFrame, log_ratio: np.ndarray) -> DataFrame:
@@ -147,9 +155,9 @@ def gumbel(seed: int, *keys: Column | str) -> Column:
     return -F.log(-F.log(uniform))
 
 
-def _size_of_draw(scored: DataFrame, labels: DataFrame, target_share: float) -> int:
-    """How many documents reach the weight that ``target_share`` of the good ones reach."""
-    good = labels.where("quality = 1").select(F.col("doc_id").alias("good_id")).distinct()
+def _size_of_draw(scored: DataFrame, labels: DataFrame, target_share: float, seed: int) -> int:
+    """How many documents reach the weight that ``target_share`` of held-out good ones reach."""
+    good = labels.where("quality = 1").where(_sets_level(seed)).select(F.col("doc_id").alias("good_id")).distinct()
     level = (scored.join(good, F.col("doc_id") == F.col("good_id"))
              .agg(F.percentile_approx("log_weight", 1 - target_share, 10_000)).first()[0])
     return scored.count() if level is None else scored.where(F.col("log_weight") >= level).count()
@@ -171,7 +179,7 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None,
     scored = freeze(_weighed(docs, ratio)
                     .withColumn("draw", F.col("log_weight") + gumbel(seed, "doc_id")), "weights")
     if k is None:
-        k = _size_of_draw(scored, labels, target_share)
+        k = _size_of_draw(scored, labels, target_share, seed)
     ranked = global_row_number(scored.select("draw"), [F.col("draw").desc()])
     last = ranked.where(F.col("rank") == k - 1).select("draw").first()
     least = last[0] if last else (float("-inf") if k > 0 else float("inf"))
