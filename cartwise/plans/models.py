@@ -284,9 +284,15 @@ def model_comparison(spark: SparkSession, base_dir: str, out_dir: str | None = N
                              F.col("users").alias("test_users"), *mt.METRICS))
     result = rows[0].unionByName(rows[1])
     out_dir = out_dir or fresh_work_dir(spark, "model_comparison")
-    report = result.select(F.to_json(F.struct("*")).alias("value")).coalesce(1)
-    report.write.mode("overwrite").text(f"{out_dir}/comparison_json")
-    return spark.read.json(f"{out_dir}/comparison_json", schema=result.schema)
+    figures = [c for c in result.columns if c != "model"]
+    # One row per model, so one small object: {"popularity": {...}, "network": {...}}.
+    entries = F.collect_list(F.struct("model", F.struct(*figures)))
+    result.agg(F.to_json(F.map_from_entries(entries)).alias("value")) \
+        .write.mode("overwrite").text(f"{out_dir}/comparison_json")
+    kinds = ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in result.schema if f.name != "model")
+    saved = spark.read.text(f"{out_dir}/comparison_json").select(
+        F.explode(F.from_json("value", f"map<string, struct<{kinds}>>")).alias("model", "figures"))
+    return saved.select("model", "figures.*")
 
 
 MODEL_COMPARISON_SQL = f"""

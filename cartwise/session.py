@@ -86,7 +86,7 @@ def fresh_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -97,7 +97,7 @@ def ship_package(spark: SparkSession) -> None:
     ``addPyFile``.
     """
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="cartwise-pyfiles-")
@@ -110,7 +110,7 @@ def ship_package(spark: SparkSession) -> None:
                     arc = os.path.join("cartwise", os.path.relpath(full, pkg_dir))
                     zf.write(full, arc)
     sc.addPyFile(zip_path)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
 
 
 def freeze(df: DataFrame, name: str = "frozen") -> DataFrame:

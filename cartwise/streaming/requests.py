@@ -37,6 +37,9 @@ def requests_stream(spark: SparkSession, folder: str, file_glob: str,
     return reader.parquet(folder)
 
 
+HANDLED = "request_id bigint, request_date date, batch bigint"
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         _require(spark, path)
@@ -54,11 +57,13 @@ def run_stream_recommend_requests(spark: SparkSession, folder: str, model: nw.Ne
     rejected_path = f"{out_dir}/rejected"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = sv.distinct_requests(batch).withColumn("request_date", F.to_date("requested_at"))
-        fresh = fresh.persist()
+        received = (sv.distinct_requests(batch)
+                    .withColumn("request_date", F.to_date("requested_at")).persist())
+        fresh = received
         dates = [r[0] for r in fresh.select("request_date").distinct().collect()]
         if _exists(spark, handled_path) and dates:
-            earlier = (spark.read.parquet(handled_path)
+            # With its schema declared, a folder that a stopped first write left empty is an empty table.
+            earlier = (spark.read.schema(HANDLED).parquet(handled_path)
                        .where(F.col("request_date").isin(dates) & (F.col("batch") < batch_id))
                        .select("request_id"))
             fresh = fresh.join(earlier, "request_id", "left_anti")
@@ -74,7 +79,7 @@ def run_stream_recommend_requests(spark: SparkSession, folder: str, model: nw.Ne
          .write.mode("overwrite").partitionBy("request_date", "batch")
          .option("partitionOverwriteMode", "dynamic").parquet(handled_path))
         classified.unpersist()
-        fresh.unpersist()
+        received.unpersist()
 
     stream = requests_stream(spark, folder, file_glob, max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
