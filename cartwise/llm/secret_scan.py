@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.session import freeze
@@ -36,26 +36,24 @@ def candidates(texts: DataFrame) -> DataFrame:
     """``doc_id``, ``path``, ``start``, ``candidate``, ``before``, ``after`` for every candidate.
 
     ``start`` counts code points from 0.  The text is cut at its candidates, so
-    each is found once with the text around it, however long the text is.
+    each is found once with the text around it.  Where a candidate starts is a
+    running sum over the short rows of its document, which keeps the work in
+    proportion to the text, however many candidates it has.
     """
     pattern = F.lit(f"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z0-9_+/=-]{{{MIN_CHARS},}}){CANDIDATE}")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     # Cutting at the pattern gives one gap more than there are candidates.
-    found = texts.select("doc_id", "path", F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"),
-                         text.alias("text")).where(F.size("found") > 0)
-    cut = found.select("doc_id", "path", "found", F.split("text", pattern).alias("gaps"))
-    ends = F.aggregate(
-        F.zip_with("gaps", "found", lambda g, c: F.struct(F.length(g).alias("gap"), F.length(c).alias("own"))),
-        F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<int>)").alias("all")),
-        lambda s, n: F.struct((s["at"] + n["gap"] + F.coalesce(n["own"], F.lit(0))).alias("at"),
-                              F.concat(s["all"], F.array(s["at"] + n["gap"])).alias("all")),
-        lambda s: s["all"])
+    cut = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "path",
+                       F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"),
+                       F.split(text, pattern).alias("gaps"))
     rows = F.transform("found", lambda c, i: F.struct(
-        F.get("starts", i).cast("bigint").alias("start"), c.alias("candidate"),
+        i.alias("at"), F.length(F.get("gaps", i)).cast("bigint").alias("gap"), c.alias("candidate"),
         F.right(F.get("gaps", i), F.lit(NEAR_CHARS)).alias("before"),
         F.left(F.get("gaps", i + 1), F.lit(NEAR_CHARS)).alias("after")))
-    return (cut.withColumn("starts", ends).select("doc_id", "path", rows.alias("rows"))
-            .select("doc_id", "path", F.inline("rows")))
+    short = cut.select("row", "doc_id", "path", rows.alias("rows")).select("row", "doc_id", "path", F.inline("rows"))
+    through = F.sum(F.col("gap") + F.length("candidate")).over(Window.partitionBy("row").orderBy("at"))
+    return short.select("doc_id", "path", (through - F.length("candidate")).alias("start"),
+                        "candidate", "before", "after")
 
 
 def common_words(texts: DataFrame, n: int = DICTIONARY_WORDS) -> list[str]:
@@ -95,8 +93,10 @@ def train_filter(findings: DataFrame, dictionary: list[str], max_findings: int =
     """
     rows = findings.where("is_secret is not null and candidate is not null")
     share = min(1.0, max_findings / max(1, rows.count()))
-    drawn = rows.where(F.pmod(F.xxhash64(F.lit(seed), "candidate", "before", "after"), F.lit(1_000_000))
-                       < int(share * 1_000_000))
+    # Written once: fitting passes over its rows many times.
+    drawn = freeze(rows.where(
+        F.pmod(F.xxhash64(F.lit(seed), "candidate", "before", "after"), F.lit(1_000_000))
+        < int(share * 1_000_000)), "findings")
     numbers = ["length", "changes", "coverage", "digits", "hex", "harmless_path", "assigned"]
     steps = [HashingTF(inputCol="near", outputCol="near_counts", numFeatures=NEIGHBOUR_BUCKETS, binary=True),
              VectorAssembler(inputCols=[*numbers, "near_counts"], outputCol="seen"),
