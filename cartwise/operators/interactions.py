@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions.ranking import global_row_number
+from cartwise.session import freeze
 
 LINE_COLUMNS = ["order_id", "product_id", "add_to_cart_order", "reordered"]
 ORDER_COLUMNS = ["user_id", "eval_set", "order_number", "order_dow", "order_hour_of_day",
@@ -69,10 +70,14 @@ def min_support_filter(counts: DataFrame, min_user_interactions: int = 1,
                        min_item_interactions: int = 1) -> DataFrame:
     """Keep pairs whose user and item totals both reach their threshold.
 
-    Totals are computed once on all pairs (not iterated to a fixed point), with
-    partial aggregation before the shuffle; a hot item is one small row after
-    aggregation, so the semi joins see no skew.
+    Totals are computed once on all pairs (not iterated to a fixed point).  The
+    counts are written first, since totals and filter both read them.  So is the
+    list of items that stay: Spark then knows its size and broadcasts it if it is
+    small, which spares a shuffle on ``product_id``, where a hot item has a row
+    for nearly every user.
     """
+    if min_user_interactions > 1 or min_item_interactions > 1:
+        counts = freeze(counts, "interaction_counts")
     kept = counts
     if min_user_interactions > 1:
         users = (counts.groupBy("user_id").agg(F.sum("count").alias("_s"))
@@ -81,7 +86,7 @@ def min_support_filter(counts: DataFrame, min_user_interactions: int = 1,
     if min_item_interactions > 1:
         items = (counts.groupBy("product_id").agg(F.sum("count").alias("_s"))
                  .where(F.col("_s") >= min_item_interactions).select("product_id"))
-        kept = kept.join(items, "product_id", "left_semi")
+        kept = kept.join(freeze(items, "supported_items"), "product_id", "left_semi")
     return kept.select("user_id", "product_id", "count")
 
 
@@ -151,8 +156,7 @@ def user_item_matrix(counts: DataFrame, min_user_interactions: int = 1,
     item_idx, value, n_users, n_items``.  Only the two vocabulary sizes reach
     the driver.
     """
-    kept = min_support_filter(counts, min_user_interactions, min_item_interactions)
-    kept = kept.persist()
+    kept = freeze(min_support_filter(counts, min_user_interactions, min_item_interactions), "matrix_counts")
     user_vocab, item_vocab = fit_vocabularies(kept)
     n_users = user_vocab.count()
     n_items = item_vocab.count()
