@@ -5,8 +5,8 @@ the file that holds it.  Ledger rows stream into a keyed state that lives on
 disk (RocksDB) and never expires.  Per digest it retains the stable identifier
 of the document that stays, the locator of its content and the number of
 copies; the texts themselves never enter the state.  Where a digest was hit
-more than once, the full texts are fetched and compared with the one that
-stays, so a digest that two texts share cannot merge them.
+more than once, the full texts are read again and compared with each other, so
+a digest that two texts share cannot merge them.
 """
 
 from __future__ import annotations
@@ -64,17 +64,18 @@ def _short(digest: Column | str) -> Column:
     return F.xxhash64(digest)
 
 
-def _differing_texts(texts: DataFrame, hits: DataFrame) -> DataFrame:
-    """Digests under which a text differs from that of the document that stays.
+def _differing_texts(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Digests that more than one text shares.
 
     A list of eight bytes per hit, written first so that the planner knows its
-    size, sorts out the documents without copies before texts are shuffled.
+    size, sorts out the documents without copies before texts are shuffled.  The
+    smallest and the largest text of a digest are the same if all are; both
+    combine before the shuffle, so a digest with many copies costs a row per task.
     """
-    short = freeze(hits.select(_short("digest").alias("short")).distinct(), "hit_list")
-    copies = (texts.join(short, _short("digest") == F.col("short"), "left_semi").join(hits, "digest"))
-    kept = (copies.where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
-            .groupBy("digest").agg(F.first("text").alias("kept_text")))
-    return copies.join(kept, "digest").where("text <> kept_text").select("digest")
+    short = freeze(groups.where("group_size > 1").select(_short("digest").alias("short")).distinct(), "hit_list")
+    copies = texts.join(short, _short("digest") == F.col("short"), "left_semi")
+    return (copies.groupBy("digest").agg(F.min("text").alias("lowest"), F.max("text").alias("highest"))
+            .where("lowest <> highest").select("digest"))
 
 
 def _groups_by_text(texts: DataFrame, ledger: DataFrame, shared: DataFrame) -> DataFrame:
@@ -108,10 +109,8 @@ def duplicate_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     ledger = spark.read.schema(LEDGER).parquet(f"{folder}/ledger")
     groups = update_groups(spark, f"{folder}/ledger", f"{folder}/state")
 
-    hits = freeze(groups.where("group_size > 1").select("digest", "keep_id"), "hits")
     texts = docs.select(digest(text).alias("digest"), doc_id, text.alias("text"))
-    # Distinct only after it is written: the comparison may then split a digest with many copies.
-    shared = freeze(_differing_texts(texts, hits), "shared_digests").distinct()
+    shared = freeze(_differing_texts(texts, groups), "shared_digests")
     found = ledger.drop("file").join(groups, "digest")
     columns = ["doc_id", "row", "digest", "group_size", "keep_id", "keep_row", "keep_file"]
     if shared.isEmpty():
