@@ -147,6 +147,16 @@ def known_id_filter(lines: DataFrame, user_vocab: DataFrame, item_vocab: DataFra
             .join(item_vocab.select(F.col("id").alias("product_id")), "product_id", "left_semi"))
 
 
+def matrix_cells(counts: DataFrame, user_vocab: DataFrame, item_vocab: DataFrame,
+                 binary: bool = False) -> DataFrame:
+    """Coordinate rows of the counts whose ids the vocabularies know, with the matrix size."""
+    value = F.lit(1.0) if binary else F.col("count").cast("double")
+    return (encode_ids(counts, user_vocab, item_vocab, "drop")
+            .select("user_idx", "item_idx", value.alias("value"),
+                    F.lit(user_vocab.count()).cast("bigint").alias("n_users"),
+                    F.lit(item_vocab.count()).cast("bigint").alias("n_items")))
+
+
 def user_item_matrix(counts: DataFrame, min_user_interactions: int = 1,
                      min_item_interactions: int = 1, binary: bool = False
                      ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -158,11 +168,15 @@ def user_item_matrix(counts: DataFrame, min_user_interactions: int = 1,
     """
     kept = freeze(min_support_filter(counts, min_user_interactions, min_item_interactions), "matrix_counts")
     user_vocab, item_vocab = fit_vocabularies(kept)
-    n_users = user_vocab.count()
-    n_items = item_vocab.count()
-    value = F.lit(1.0) if binary else F.col("count").cast("double")
-    cells = (encode_ids(kept, user_vocab, item_vocab, "drop")
-             .select("user_idx", "item_idx", value.alias("value"),
-                     F.lit(n_users).cast("bigint").alias("n_users"),
-                     F.lit(n_items).cast("bigint").alias("n_items")))
-    return cells, user_vocab, item_vocab
+    return matrix_cells(kept, user_vocab, item_vocab, binary), user_vocab, item_vocab
+
+
+def sparse_user_vectors(cells: DataFrame) -> DataFrame:
+    """Matrix cells as one row per user: ``user_idx``, ``size``, ``indices``, ``values``.
+
+    Indices ascend; a vector holds at most one entry per catalog item.
+    """
+    row = F.sort_array(F.collect_list(F.struct(F.col("item_idx").cast("int").alias("item_idx"), "value")))
+    return (cells.groupBy("user_idx", "n_items").agg(row.alias("cells"))
+            .select("user_idx", F.col("n_items").cast("int").alias("size"),
+                    F.col("cells.item_idx").alias("indices"), F.col("cells.value").alias("values")))

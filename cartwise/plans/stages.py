@@ -96,18 +96,44 @@ def sample_split_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- matrix
 
-def run_user_item_matrix(spark: SparkSession, base_dir: str, out_dir: str,
-                         min_user_interactions: int = 1, min_item_interactions: int = 1,
-                         binary: bool = False) -> DataFrame:
-    t = load_basket_tables(spark, base_dir)
-    counts = ix.interaction_counts(ix.union_order_lines(t.prior, t.train), t.orders)
+MATRIX_SETTINGS_SCHEMA = "min_user_interactions int, min_item_interactions int, binary boolean"
+
+
+def fit_user_item_matrix(counts: DataFrame, out_dir: str, min_user_interactions: int = 1,
+                         min_item_interactions: int = 1, binary: bool = False) -> DataFrame:
+    """Write the matrix with what later data needs: vocabularies, thresholds and kind of value."""
+    spark = counts.sparkSession
     cells, users, items = ix.user_item_matrix(counts, min_user_interactions,
                                               min_item_interactions, binary)
     pairs_io.write_vocabularies(users, items, out_dir)
+    settings = spark.createDataFrame([(min_user_interactions, min_item_interactions, binary)],
+                                     MATRIX_SETTINGS_SCHEMA)
+    pairs_io.write_table(settings.coalesce(1), f"{out_dir}/settings")
     cells.write.mode("overwrite").parquet(f"{out_dir}/matrix")
     return read_written(spark, f"{out_dir}/matrix", cells)
 
 
+def transform_user_item_matrix(counts: DataFrame, fitted_dir: str) -> DataFrame:
+    """Cells of new interaction counts in the rows and columns of a fitted matrix.
+
+    The saved thresholds apply to the totals of the new data; users and products
+    that the fitted matrix lacks drop.  Fails if nothing was fitted in ``fitted_dir``.
+    """
+    spark = counts.sparkSession
+    fit = pairs_io.read_table(spark, f"{fitted_dir}/settings").first()
+    users, items = pairs_io.read_vocabularies(spark, fitted_dir)
+    kept = ix.min_support_filter(counts, fit["min_user_interactions"], fit["min_item_interactions"])
+    return ix.matrix_cells(kept, users, items, fit["binary"])
+
+
+def run_user_item_matrix(spark: SparkSession, base_dir: str, out_dir: str,
+                         min_user_interactions: int = 1, min_item_interactions: int = 1,
+                         binary: bool = False) -> DataFrame:
+    t = load_basket_tables(spark, base_dir)
+    counts = ix.interaction_counts(ix.union_order_lines(t.prior, t.train), t.orders)
+    return fit_user_item_matrix(counts, out_dir, min_user_interactions, min_item_interactions, binary)
+
+
 def build_user_item_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_user_item_matrix(spark, base_dir, fresh_work_dir(spark, "matrix"))
 
@@ -126,6 +152,52 @@ FROM c JOIN uv USING (user_id) JOIN iv USING (product_id)
 """
 
 
+def sparse_user_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each shopper's purchase counts as one sparse vector, ready for estimators."""
+    return ix.sparse_user_vectors(build_user_item_matrix(spark, base_dir))
+
+
+SPARSE_USER_VECTORS_SQL = f"""
+WITH m AS ({BUILD_USER_ITEM_MATRIX_SQL})
+SELECT user_idx, n_items::INT AS size, list(item_idx::INT ORDER BY item_idx) AS indices,
+       list(value ORDER BY item_idx) AS values
+FROM m GROUP BY user_idx, n_items
+"""
+
+
+def apply_user_item_matrix(spark: SparkSession, base_dir: str, min_user_interactions: int = 5,
+                           min_item_interactions: int = 5) -> DataFrame:
+    """Latest orders in the rows and columns of a matrix fitted on the order history."""
+    t = load_basket_tables(spark, base_dir)
+    fitted = fresh_work_dir(spark, "fitted_matrix")
+    fit_user_item_matrix(ix.interaction_counts(t.prior, t.orders), fitted, min_user_interactions,
+                         min_item_interactions)
+    return transform_user_item_matrix(ix.interaction_counts(t.train, t.orders), fitted)
+
+
+def _supported_sql(name: str, lines: str) -> str:
+    """CTEs ``<name>_all`` and ``<name>``: counts per pair, and those with enough support."""
+    return f"""
+{name}_all AS (SELECT o.user_id, l.product_id, COUNT(*) AS cnt FROM {lines} l JOIN o USING (order_id)
+               WHERE l.product_id IS NOT NULL GROUP BY o.user_id, l.product_id),
+{name} AS (SELECT * FROM {name}_all
+           WHERE user_id IN (SELECT user_id FROM {name}_all GROUP BY user_id HAVING SUM(cnt) >= 5)
+             AND product_id IN (SELECT product_id FROM {name}_all GROUP BY product_id HAVING SUM(cnt) >= 5))"""
+
+
+APPLY_USER_ITEM_MATRIX_SQL = f"""
+WITH {_ORDERS}, {_supported_sql("history", "order_products_prior")},
+{_supported_sql("latest", "order_products_train")},
+uv AS (SELECT user_id, ROW_NUMBER() OVER (ORDER BY user_id) - 1 AS user_idx
+       FROM (SELECT DISTINCT user_id FROM history)),
+iv AS (SELECT product_id, ROW_NUMBER() OVER (ORDER BY product_id) - 1 AS item_idx
+       FROM (SELECT DISTINCT product_id FROM history))
+SELECT uv.user_idx::BIGINT AS user_idx, iv.item_idx::BIGINT AS item_idx, latest.cnt::DOUBLE AS value,
+       (SELECT COUNT(*) FROM uv)::BIGINT AS n_users, (SELECT COUNT(*) FROM iv)::BIGINT AS n_items
+FROM latest JOIN uv USING (user_id) JOIN iv USING (product_id)
+"""
+
+
 # --------------------------------------------------------------- features
 
 def run_user_features(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:

@@ -63,6 +63,8 @@ CASES = {
     "standardize_features": (interactions.standardize_features,
                              interactions.STANDARDIZE_FEATURES_SQL),
     "build_user_item_matrix": (stages.build_user_item_matrix, stages.BUILD_USER_ITEM_MATRIX_SQL),
+    "sparse_user_vectors": (stages.sparse_user_vectors, stages.SPARSE_USER_VECTORS_SQL),
+    "apply_user_item_matrix": (stages.apply_user_item_matrix, stages.APPLY_USER_ITEM_MATRIX_SQL),
     "build_user_features": (stages.build_user_features, stages.BUILD_USER_FEATURES_SQL),
     "popularity_holdout_eval": (models.popularity_holdout_eval,
                                 models.POPULARITY_HOLDOUT_EVAL_SQL),
@@ -95,7 +97,8 @@ ODD_CASES = ["table_profile", "validate_inputs", "dataset_volumes", "orders_per_
              "basket_size_stats", "order_gap_stats", "catalog_enrich", "active_users",
              "distinct_interactions", "interaction_counts", "id_vocabulary", "user_features",
              "popularity_holdout_eval", "ground_truth", "request_validation",
-             "cold_start_users", "serve_recommendations_batch"]
+             "cold_start_users", "serve_recommendations_batch", "sparse_user_vectors",
+             "apply_user_item_matrix"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
