@@ -2,7 +2,7 @@
 
 A model is two embedding tables kept as DataFrames ``(idx, vec)`` plus dense
 layers small enough to live on the driver.  Scoring joins pairs to their
-embeddings and runs the dense layers in Arrow batches with ``mapInPandas``.
+embeddings and runs the dense layers in Arrow batches.
 
 Whole-catalog top-K never materialises user x item rows.  The item table is
 bounded by the catalog; it is broadcast once its size is checked, each task
@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -115,10 +116,9 @@ def standin_network(user_vocab: DataFrame, item_vocab: DataFrame, activation: st
                         dropout=0.0, dim=2, n_users=user_vocab.count(), n_items=item_vocab.count())
 
 
-def _stack(series: pd.Series, dim: int) -> np.ndarray:
-    if len(series) == 0:
-        return np.zeros((0, dim))
-    return np.stack([np.asarray(v, dtype=np.float64) for v in series.to_numpy()])
+def _vectors(column: pa.Array, dim: int) -> np.ndarray:
+    """A column of vectors as a matrix, taken from the values of all rows at once."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), dim)
 
 
 def score_pairs(model: NetworkModel, pairs: DataFrame) -> DataFrame:
@@ -139,14 +139,12 @@ def score_pairs(model: NetworkModel, pairs: DataFrame) -> DataFrame:
                        for f in joined.select(*keep).schema.fields) + ", logit double"
 
     def kernel(batches):
-        for pdf in batches:
-            x = np.concatenate([_stack(pdf["_u"], dim), _stack(pdf["_i"], dim)], axis=1)
-            logits = dense_forward(x, layers, out_w, out_b, act) if len(pdf) else np.zeros(0)
-            out = pdf[keep].copy()
-            out["logit"] = logits
-            yield out
+        for batch in batches:
+            x = np.concatenate([_vectors(batch["_u"], dim), _vectors(batch["_i"], dim)], axis=1)
+            logits = pa.array(dense_forward(x, layers, out_w, out_b, act), pa.float64())
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in keep], logits], [*keep, "logit"])
 
-    return joined.select(*keep, "_u", "_i").mapInPandas(kernel, schema)
+    return joined.select(*keep, "_u", "_i").mapInArrow(kernel, schema)
 
 
 def _collect_items(item_emb: DataFrame, dim: int) -> tuple[np.ndarray, np.ndarray]:
@@ -196,7 +194,7 @@ def catalog_top_k(model: NetworkModel, users: DataFrame, k: int = 10,
             for pdf in batches:
                 if len(pdf) == 0 or n_items == 0:
                     continue
-                u = _stack(pdf["vec"], dim)
+                u = np.concatenate(pdf["vec"].to_numpy()).reshape(len(pdf), dim)
                 user_part = u @ w1[:, :dim].T + b1          # (n_users, h1)
                 uid = pdf["user_idx"].to_numpy()
                 outs = []
