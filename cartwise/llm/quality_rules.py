@@ -29,13 +29,35 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 SYMBOLS = "[#*$%&|<>]"
 
-#: Very frequent function words of English, French, Spanish and German.
-STOP_WORDS = (
-    "the", "of", "and", "to", "in", "is", "that", "it", "for", "with",
-    "le", "la", "les", "de", "des", "et", "un", "une", "que", "en",
-    "el", "los", "las", "y", "por", "con", "una", "del", "se", "no",
-    "der", "die", "das", "und", "den", "von", "zu", "mit", "ein", "eine",
-)
+#: Language (ISO 639-1) -> very frequent function words.
+STOP_WORDS: Mapping[str, str] = {
+    "en": "the of and to in is that it for with",
+    "fr": "le la les de des et un une que en",
+    "es": "el los las y por con una del se no",
+    "de": "der die das und den von zu mit ein eine",
+    "it": "il di che è per non della sono nel gli", "pt": "não uma para com os da em dos ao são",
+    "nl": "het een van niet dat zijn voor op te aan", "sv": "och att det som är på för inte av till",
+    "da": "og det er på til af ikke som at har", "no": "og det er på til av ikke som å har",
+    "fi": "ja on ei että oli se hän mutta myös kun", "pl": "się nie na jest że jak przez w i z",
+    "cs": "se na je že v s z jako ale by", "sk": "sa na je že v s z ako ale by",
+    "ro": "și în nu la care pe cu este din mai", "hu": "és hogy nem az egy is volt ez csak meg",
+    "hr": "je u i da na su za od nije kao", "tr": "ve bir bu için ile çok daha olarak gibi ne",
+    "id": "yang dan di dengan untuk dari ini itu pada tidak", "vi": "và của là có không được cho một các người",
+    "ru": "и в не на что с по это как он", "uk": "і в не на що з та до це як",
+    "bg": "и на да се от за не в че е", "sr": "је у и да се на су за од није",
+    "el": "και το η να του της για με την ο", "ar": "في من على أن إلى ما عن التي هذا لا",
+    "fa": "و در به از که این را با است آن", "he": "של את על לא הוא זה עם גם כי היא",
+    "hi": "के का है में की और से को ने पर",
+}
+_ALL_STOP_WORDS = sorted({w for listed in STOP_WORDS.values() for w in listed.split()})
+#: Letters of the scripts that these languages are written in.
+LISTED_LETTERS = r"[\p{IsLatin}\p{IsCyrillic}\p{IsGreek}\p{IsArabic}\p{IsHebrew}\p{IsDevanagari}]"
+
+
+def has_stop_words(lang: Column, text: Column) -> Column:
+    """Whether the language of a text has a list; without a label, whether half of its letters could be of one."""
+    return F.when(lang.isNotNull(), F.lower(F.regexp_extract(lang, "^[A-Za-z]*", 0)).isin(*STOP_WORDS)).otherwise(
+        2 * F.regexp_count(text, F.lit(LISTED_LETTERS)) >= F.regexp_count(text, F.lit(r"\p{L}")))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -81,9 +103,14 @@ def repeated_window_words(tokens: Column) -> Column:
 
 
 def measures(docs: DataFrame) -> DataFrame:
-    """Word, symbol, line and repetition measures of every row, beside its ``doc_id``."""
+    """Word, symbol, line and repetition measures of every row, beside its ``doc_id``.
+
+    ``words_per_stop_word`` is null where the language has no list of stop words.
+    The language is taken from ``lang``, if ``docs`` has it.
+    """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    base = docs.select(F.col("doc_id"), text.alias("text"), words(text).alias("tokens"))
+    lang = (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
+    base = docs.select(F.col("doc_id"), text.alias("text"), words(text).alias("tokens"), lang.alias("lang"))
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(WORD_PATTERN))
     tokens = F.col("tokens")
 
@@ -107,7 +134,8 @@ def measures(docs: DataFrame) -> DataFrame:
         _let(lines, line_columns).alias("lines"),
         repeated_window_words(tokens).alias("n_repeat_words"),
         F.regexp_count("text", F.lit(r"\p{Lu}")).alias("capitals"),
-        F.size(F.filter(tokens, lambda w: w.isin(*STOP_WORDS))).alias("stop_words"))
+        F.size(F.filter(tokens, lambda w: w.isin(*_ALL_STOP_WORDS))).alias("stop_words"),
+        has_stop_words(F.col("lang"), F.col("text")).alias("listed"))
     n = F.col("n_words")
     return counted.select(
         "doc_id", "n_words", "word_chars", "n_symbols",
@@ -115,15 +143,15 @@ def measures(docs: DataFrame) -> DataFrame:
         share(F.col("word_chars"), n).alias("mean_word_chars"),
         share(F.col("n_symbols"), n).alias("symbols_per_word"),
         share(F.col("capitals"), F.col("word_chars")).alias("capital_share"),
-        (n / (F.col("stop_words") + 1)).alias("words_per_stop_word"),
+        F.when(F.col("listed"), n / (F.col("stop_words") + 1)).alias("words_per_stop_word"),
         *[share(F.col(f"lines.{a}"), F.col("lines.n")).alias(f"{b}_line_share")
           for a, b in (("dup", "duplicate"), ("ellipsis", "ellipsis"), ("bullet", "bullet"))])
 
 
 def verdict(rules: Mapping[str, tuple[float | None, float | None]] = RULES) -> Column:
-    """The threshold table as one boolean column: true when every measure is in its range."""
-    checks = [F.col(name).between(F.lit(float("-inf") if low is None else low),
-                                  F.lit(float("inf") if high is None else high))
+    """The threshold table as one boolean column: true when every measure is in its range or null."""
+    checks = [F.coalesce(F.col(name).between(F.lit(float("-inf") if low is None else low),
+                                             F.lit(float("inf") if high is None else high)), F.lit(True))
               for name, (low, high) in rules.items()]
     out = F.lit(True)
     for check in checks:
@@ -138,8 +166,8 @@ def apply_rules(docs: DataFrame, rules: Mapping[str, tuple[float | None, float |
     ``base_failed`` marks texts of fewer than ``MIN_WORDS`` words or with more
     than ``MAX_REPEAT_PERCENT`` percent of words in repeated windows; ``kept``
     is false for these, else the verdict of ``rules``.  Null and empty texts
-    have no words and fail.  Repeated rows are judged alike, and other columns
-    are ignored.
+    have no words and fail.  Repeated rows are judged alike.  Columns other than
+    these two and ``lang`` are ignored.
     """
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
