@@ -1,6 +1,7 @@
 """Secrets in text: wide candidate search, then a random forest against false positives.
 
-Candidates are long unbroken strings with a digit in them.  Most are harmless:
+Candidates are values assigned to key-like names, strings in the format of
+known keys, and long unbroken strings with a digit in them.  Most are harmless:
 checksums, card-like numbers, file names, long words.  A random forest tells
 them apart by the candidate's length and kinds of characters, how often one
 kind turns into another, how much of it dictionary words cover, the kind of
@@ -18,8 +19,23 @@ from pyspark.sql import functions as F
 
 from cartwise.session import freeze
 
-CANDIDATE = r"[A-Za-z0-9_+/=-]*[0-9][A-Za-z0-9_+/=-]*"
 MIN_CHARS = 12
+#: Shortest string with a digit that counts if it stands after an equals sign.
+MIN_ASSIGNED_CHARS = 4
+KEY_NAMES = r"""(?i:passw(?:or)?d|passphrase|pass(?![a-z])|pwd|secret|token|credential|[_-]key(?![a-z])
+    |(?:api|access|private|auth|account|client|master|signing|encryption)key)""".replace("\n    ", "")
+KNOWN_KEYS = "|".join((
+    r"(?:AKIA|ASIA)[A-Z2-7]{16}(?![A-Za-z0-9])", r"gh[oprsu]_[A-Za-z0-9]{36,}", r"github_pat_\w{22,}",
+    r"glpat-[\w-]{20,}", r"xox[abeoprs]-[\w-]{10,}", r"AIza[\w-]{35}", r"[prs]k_(?:live|test)_\w{10,}",
+    r"sk-[\w-]{20,}", r"eyJ[\w-]+\.[\w-]+\.[\w-]*",
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]*-----)?"))
+_CHAR = "[A-Za-z0-9_+/-]"
+#: Groups 1 and 2 are the name and quote before an assigned value; 3, 4 and 5 are candidates.
+_FOUND = (
+    rf"(?<!{_CHAR})(?:({_CHAR}*?{KEY_NAMES}[\w-]{{0,30}}[\"']?[ \t]{{0,8}}(?:=>|:=|={{1,3}}|:)[ \t]{{0,8}})"
+    r"(?:([\"'`])(?!\2)([^\n]+?)(?<!\\)(?=\2)|(?![\"'`]{2})(\S+?)(?=[,;]?(?:\s|\z)))"
+    rf"|({KNOWN_KEYS}|(?:(?={_CHAR}{{{MIN_CHARS}}})|(?<==)(?={_CHAR}{{{MIN_ASSIGNED_CHARS}}}))"
+    rf"{_CHAR}*[0-9]{_CHAR}*(?:={{1,2}}(?![A-Za-z0-9_+/\"'-]))?))")
 #: Characters before and after a candidate in which neighbouring words are looked for.
 NEAR_CHARS = 40
 DICTIONARY_WORDS = 300
@@ -40,12 +56,12 @@ def candidates(texts: DataFrame) -> DataFrame:
     running sum over the short rows of its document, which keeps the work in
     proportion to the text, however many candidates it has.
     """
-    pattern = F.lit(f"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z0-9_+/=-]{{{MIN_CHARS},}}){CANDIDATE}")
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    # Cutting at the pattern gives one gap more than there are candidates.
-    cut = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "path",
-                       F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"),
-                       F.split(text, pattern).alias("gaps"))
+    # Both ends of each candidate are marked; cutting at the marks gives gaps and candidates in turn.
+    text = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), "\1\2", "  ")
+    pieces = F.split(F.regexp_replace(text, _FOUND, "$1$2\1$3$4$5\2"), "[\1\2]")
+    cut = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "path", pieces.alias("pieces"))
+    cut = cut.select("row", "doc_id", "path", F.filter("pieces", lambda _, i: i % 2 == 1).alias("found"),
+                     F.filter("pieces", lambda _, i: i % 2 == 0).alias("gaps"))
     rows = F.transform("found", lambda c, i: F.struct(
         i.alias("at"), F.length(F.get("gaps", i)).cast("bigint").alias("gap"), c.alias("candidate"),
         F.right(F.get("gaps", i), F.lit(NEAR_CHARS)).alias("before"),
