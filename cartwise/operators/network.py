@@ -4,11 +4,10 @@ A model is two embedding tables kept as DataFrames ``(idx, vec)`` plus dense
 layers small enough to live on the driver.  Scoring joins pairs to their
 embeddings and runs the dense layers in Arrow batches.
 
-Whole-catalog top-K never materialises user x item rows.  The item table is
-bounded by the catalog; it is broadcast once its size is checked, each task
-scores a block of users against every item in memory and emits only K rows
-per user.  A catalog above the broadcast limit is cut into item blocks that
-are scored in turn and merged with a per-user top-K, which is exact.
+Whole-catalog top-K never materialises user x item rows.  Users and items are
+dealt into blocks of bounded size and every user block meets every item block in
+a task of its own, which emits only K rows per user; the best K of those are the
+answer.  Vectors go from table to task and never through the driver.
 """
 
 from __future__ import annotations
@@ -17,16 +16,17 @@ import json
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.neural import ACTIVATIONS, activate, dense_forward, sigmoid, top_k_rows
-from cartwise.session import ship_package
+from cartwise.session import freeze, ship_package
 
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
 SCORE_BLOCK_ELEMENTS = 4_000_000
+#: Users, and items, of one scoring task.
+BLOCK_ROWS = 2048
 
 
 @dataclass
@@ -81,6 +81,13 @@ class NetworkModel:
     def folded_layers(self) -> list[tuple[np.ndarray, np.ndarray]]:
         return [layer.folded() for layer in self.layers]
 
+    @property
+    def n_parameters(self) -> int:
+        """Trainable weights: embeddings, layers, BatchNorm scales and shifts, output."""
+        dense = sum(np.size(a) for layer in self.layers
+                    for a in (layer.weight, layer.bias, *([layer.bn_gamma, layer.bn_beta] if layer.has_bn else [])))
+        return (self.n_users + self.n_items) * self.dim + dense + np.size(self.out_weight) + 1
+
     def architecture(self) -> dict:
         return {
             "embedding_dim": self.dim,
@@ -116,8 +123,10 @@ def standin_network(user_vocab: DataFrame, item_vocab: DataFrame, activation: st
                         dropout=0.0, dim=2, n_users=user_vocab.count(), n_items=item_vocab.count())
 
 
-def _vectors(column: pa.Array, dim: int) -> np.ndarray:
+def _vectors(column: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
     """A column of vectors as a matrix, taken from the values of all rows at once."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), dim)
 
 
@@ -147,90 +156,66 @@ def score_pairs(model: NetworkModel, pairs: DataFrame) -> DataFrame:
     return joined.select(*keep, "_u", "_i").mapInArrow(kernel, schema)
 
 
-def _collect_items(item_emb: DataFrame, dim: int) -> tuple[np.ndarray, np.ndarray]:
-    rows = item_emb.select("idx", "vec").orderBy("idx").collect()
-    idx = np.array([r["idx"] for r in rows], dtype=np.int64)
-    vecs = np.array([r["vec"] for r in rows], dtype=np.float64).reshape(len(rows), dim)
-    return idx, vecs
-
-
-def _item_blocks(model: NetworkModel, limit_bytes: int) -> list[DataFrame]:
-    per_item = max(model.dim * 8, 1)
-    max_items = max(limit_bytes // per_item, 1)
-    if model.n_items <= max_items:
-        return [model.item_emb]
-    n_blocks = -(-model.n_items // max_items)
-    return [model.item_emb.where(F.pmod(F.col("idx"), F.lit(n_blocks)) == b)
-            for b in range(n_blocks)]
-
-
-def catalog_top_k(model: NetworkModel, users: DataFrame, k: int = 10,
-                  rank_by: str = "logit", limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """(user_idx, rank, item_idx, logit): each user's k best items over the whole catalog.
-
-    Ties go to the smaller item index.  ``rank_by='probability'`` ranks by
-    ``sigmoid(logit)`` instead, which can only merge near-equal logits.
+def _block_kernel(model: NetworkModel, k: int, rank_by: str):
+    """Score a block of users against a block of items; k rows per user."""
+    (w1, b1), *rest = model.folded_layers()
+    dim, act, out_w, out_b = model.dim, model.activation, model.out_weight, model.out_bias
+
+    def kernel(users: pa.Table, items: pa.Table) -> pa.Table:
+        user_idx, item_idx = (t["idx"].to_numpy() for t in (users, items))
+        by_idx = np.argsort(item_idx)
+        item_idx = item_idx[by_idx]
+        item_part = _vectors(items["vec"], dim)[by_idx] @ w1[:, dim:].T if len(items) else np.empty((0, len(b1)))
+        user_part = _vectors(users["vec"], dim) @ w1[:, :dim].T + b1 if len(users) else np.empty((0, len(b1)))
+        widest = max(len(b1), *[len(b) for _, b in rest]) if rest else len(b1)
+        step = max(1, SCORE_BLOCK_ELEMENTS // max(1, len(item_idx) * widest))
+        found = [np.empty((4, 0))]
+        for at in range(0, len(user_part) if len(item_idx) else 0, step):
+            part = user_part[at:at + step]
+            h = activate((part[:, None, :] + item_part[None, :, :]).reshape(-1, len(b1)), act)
+            for w, b in rest:
+                h = activate(h @ w.T + b, act)
+            logits = (h @ out_w + out_b).reshape(len(part), len(item_idx))
+            best, _ = top_k_rows(sigmoid(logits) if rank_by == "probability" else logits, k)
+            owner = np.repeat(np.arange(len(part)), best.shape[1])
+            found.append(np.stack([at + owner, np.tile(np.arange(1, best.shape[1] + 1), len(part)), best.ravel(),
+                                   logits[owner, best.ravel()]]))
+        user, rank, item, logit = np.concatenate(found, axis=1)
+        return pa.table({"user_idx": user_idx[user.astype(np.int64)], "rank": rank.astype(np.int32),
+                         "item_idx": item_idx[item.astype(np.int64)], "logit": logit, "score": sigmoid(logit)})
+
+    return kernel
+
+
+def catalog_top_k(model: NetworkModel, users: DataFrame, k: int = 10, rank_by: str = "logit",
+                  block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """(user_idx, rank, item_idx, logit, score): each user's k best items over the whole catalog.
+
+    ``score`` is ``sigmoid(logit)``.  Ties go to the smaller item index;
+    ``rank_by='probability'`` ranks by ``score``, which can only merge near-equal
+    logits.
     """
-    spark = users.sparkSession
-    ship_package(spark)
-    layers = model.folded_layers()
-    dim, act = model.dim, model.activation
-    out_w, out_b = model.out_weight, model.out_bias
-    user_rows = (users.select("user_idx").distinct()
-                 .join(model.user_emb.select(F.col("idx").alias("user_idx"), "vec"), "user_idx"))
-    results = []
-    for block in _item_blocks(model, limit_bytes):
-        item_idx, item_vecs = _collect_items(block, dim)
-        bc = spark.sparkContext.broadcast((item_idx, item_vecs))
-        w1, b1 = layers[0]
-        rest = layers[1:]
-
-        def kernel(batches, bc=bc, w1=w1, b1=b1, rest=rest):
-            idx_all, vecs = bc.value
-            item_part = vecs @ w1[:, dim:].T                 # (n_items, h1)
-            n_items, h1 = item_part.shape
-            widest = max([h1] + [w.shape[0] for w, _ in rest])
-            block_users = max(1, SCORE_BLOCK_ELEMENTS // max(1, n_items * widest))
-            for pdf in batches:
-                if len(pdf) == 0 or n_items == 0:
-                    continue
-                u = np.concatenate(pdf["vec"].to_numpy()).reshape(len(pdf), dim)
-                user_part = u @ w1[:, :dim].T + b1          # (n_users, h1)
-                uid = pdf["user_idx"].to_numpy()
-                outs = []
-                for s in range(0, len(u), block_users):
-                    a = user_part[s:s + block_users]
-                    h = (a[:, None, :] + item_part[None, :, :]).reshape(-1, h1)
-                    h = activate(h, act)
-                    for w, b in rest:
-                        h = activate(h @ w.T + b, act)
-                    logits = (h @ out_w + out_b).reshape(len(a), n_items)
-                    key = sigmoid(logits) if rank_by == "probability" else logits
-                    top_i, _ = top_k_rows(key, k)
-                    rows_i = np.arange(len(a))[:, None]
-                    top_logit = logits[rows_i, top_i]
-                    kk = top_i.shape[1]
-                    outs.append(pd.DataFrame({
-                        "user_idx": np.repeat(uid[s:s + block_users], kk),
-                        "rank": np.tile(np.arange(1, kk + 1, dtype=np.int32), len(a)),
-                        "item_idx": idx_all[top_i].reshape(-1),
-                        "logit": top_logit.reshape(-1),
-                    }))
-                if outs:
-                    yield pd.concat(outs, ignore_index=True)
-
-        results.append(user_rows.mapInPandas(
-            kernel, "user_idx bigint, rank int, item_idx bigint, logit double"))
-    if len(results) == 1:
-        return results[0]
-    merged = results[0]
-    for r in results[1:]:
-        merged = merged.unionByName(r)
-    key = (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("logit")))) if rank_by == "probability" \
-        else F.col("logit")
-    order = Window.partitionBy("user_idx").orderBy(key.desc(), F.col("item_idx").asc())
-    return (merged.withColumn("rank", F.row_number().over(order).cast("int"))
-            .where(F.col("rank") <= k))
+    ship_package(users.sparkSession)
+    wanted = freeze(users.select(F.col("user_idx").alias("idx")).distinct().join(
+        model.user_emb.select("idx", "vec"), "idx"), "scored_users")
+    user_blocks = max(1, -(-wanted.count() // block_rows))
+    item_blocks = max(1, -(-model.n_items // block_rows))
+
+    def dealt(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
+        others = F.expr(f"explode(sequence(0L, {other_blocks - 1}L))")
+        return vectors.select(F.pmod(F.xxhash64("idx"), F.lit(own_blocks)).alias(own), "idx", "vec",
+                              others.alias(other))
+
+    pair = ["users", "items"]
+    top = (dealt(wanted, "users", user_blocks, "items", item_blocks).groupBy(*pair)
+           .cogroup(dealt(model.item_emb, "items", item_blocks, "users", user_blocks).groupBy(*pair))
+           .applyInArrow(_block_kernel(model, k, rank_by),
+                         "user_idx bigint, rank int, item_idx bigint, logit double, score double"))
+    if item_blocks == 1:
+        return top
+    best = Window.partitionBy("user_idx").orderBy(
+        F.col("score" if rank_by == "probability" else "logit").desc(), "item_idx")
+    return top.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
 
 def bce_loss(scored: DataFrame, pos_weights: list[float | None]) -> DataFrame:

@@ -242,7 +242,7 @@ GROUP BY w.pos_weight
 def mlp_catalog_topk(spark: SparkSession, base_dir: str) -> DataFrame:
     w = Workload(spark, base_dir)
     users = w.user_vocab.select(F.col("idx").alias("user_idx"))
-    return nw.catalog_top_k(_standin(w), users, K)
+    return nw.catalog_top_k(_standin(w), users, K).select("user_idx", "rank", "item_idx", "logit")
 
 
 MLP_CATALOG_TOPK_SQL = f"""

@@ -27,11 +27,33 @@ from cartwise.functions.stats import describe
 from cartwise.plans.interactions import _ORDERS, _LINES, _features_sql, _standardize_sql
 from cartwise.session import freeze, fresh_work_dir, read_written
 from cartwise.sources import pairs_io
-from cartwise.sources.tables import load_basket_tables
+from cartwise.sources.schemas import RAW_ORDER_TABLES, TABLES
+from cartwise.sources.tables import column_figures, load_basket_tables, table_path
 
 K = 10
 
 
+# ----------------------------------------------------------------- import
+
+def run_import(spark: SparkSession, export_dir: str, out_dir: str) -> DataFrame:
+    """Take the six tables of an export, CSV or Parquet, into typed Parquet tables.
+
+    ``out_dir`` can then serve every job as its export folder.  Fails before any
+    write, naming table and column, if a declared column is missing.  Returns the
+    figures of every imported column, to compare with those of the source.
+    """
+    for name, df in load_basket_tables(spark, export_dir).by_name().items():
+        df.write.mode("overwrite").parquet(table_path(out_dir, name))
+    return column_figures(load_basket_tables(spark, out_dir, "parquet"))
+
+
+IMPORT_FIGURES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, '{f.name}' AS column_name, COUNT(*) AS row_count,
+       COUNT(*) - COUNT({f.name}) AS nulls, COUNT(DISTINCT {f.name}) AS distinct_values,
+       SUM({f"LENGTH({f.name})" if f.dataType.simpleString() == "string" else f.name})::DOUBLE AS total
+FROM {table}""" for table in RAW_ORDER_TABLES for f in TABLES[table].fields)
+
+
 # ------------------------------------------------------------- preprocess
 
 def run_preprocess(spark: SparkSession, base_dir: str, out_dir: str, n_negatives: int = 1,
@@ -260,10 +282,12 @@ def logreg_propensity_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_training(spark: SparkSession, pre_dir: str, split_dir: str, out_dir: str,
                  cfg: TrainConfig | None = None) -> tuple[nw.NetworkModel, DataFrame]:
+    """Train on the saved splits; ``model`` then holds the network and its vocabularies."""
     cfg = cfg or TrainConfig()
     users, items = pairs_io.read_vocabularies(spark, pre_dir)
     train = pairs_io.read_pairs(spark, f"{split_dir}/splits", "train")
     val = pairs_io.read_pairs(spark, f"{split_dir}/splits", "val")
+    pairs_io.write_vocabularies(users, items, f"{out_dir}/model")
     return train_network(spark, train, val, users.select("idx"), items.select("idx"), cfg, out_dir)
 
 

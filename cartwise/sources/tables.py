@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from cartwise.sources import schemas
 
@@ -26,6 +26,45 @@ def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(base_dir, f"{name}.{fmt}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def table_format(spark: SparkSession, base_dir: str, name: str) -> str:
+    """``csv`` if the folder holds the table as CSV and not as Parquet."""
+    has_csv = not path_exists(spark, table_path(base_dir, name)) and path_exists(spark, table_path(base_dir, name, "csv"))
+    return "csv" if has_csv else "parquet"
+
+
+# Stands for an empty field while a file is parsed.  Spark would otherwise take empty texts for null too.
+_NO_VALUE = "\x00no value\x00"
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A headed CSV file, or folder of them, with every value as text, exactly as written.
+
+    Quotes inside a quoted field are doubled; a backslash is a character like any
+    other.  An empty field is null and a quoted empty one an empty text.  Fields
+    may hold line breaks if they are quoted, so a file that has quotes is read by
+    one task; files without any, such as those of number tables, are split.  Lines
+    end in a line feed or in carriage return and line feed; in the latter case a
+    carriage return at the end of the last column's text is lost.
+    """
+    lines = spark.read.text(path, lineSep="\n")
+    quoted = not lines.where(F.col("value").contains('"')).isEmpty()
+    # The line end is given, since Spark changes line breaks inside fields if it has to find it out.
+    rows = (spark.read.option("header", True).option("enforceSchema", False).option("multiLine", quoted)
+            .option("lineSep", "\n").option("escape", '"').option("nullValue", _NO_VALUE).option("encoding", "UTF-8")
+            .option("mode", "FAILFAST").csv(path))
+    header = lines.first()
+    if header is None or not header["value"].endswith("\r"):
+        return rows
+    *others, last = (F.col(f"`{c}`") for c in rows.columns)
+    return rows.select(*others, F.when(last != "\r", F.regexp_replace(last, "\r$", ""))
+                       .alias(rows.columns[-1].removesuffix("\r")))
+
+
 def bind_by_name(df: DataFrame, schema: StructType, table: str) -> DataFrame:
     """Project ``df`` onto ``schema`` by column name, casting to the declared types."""
     present = {c.lower(): c for c in df.columns}
@@ -38,20 +77,21 @@ def bind_by_name(df: DataFrame, schema: StructType, table: str) -> DataFrame:
     ])
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet",
+def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str | None = None,
                schema: StructType | None = None) -> DataFrame:
     """Read one export table with its declared schema.
 
-    ``fmt`` is ``parquet`` or ``csv`` (headed, quoted with double quotes).  CSV
-    columns are read as text and cast after binding, so header order does not
+    ``fmt`` is ``parquet`` or ``csv``; by default it is whichever the folder holds.
+    CSV columns are read as text and cast after binding, so header order does not
     matter.
     """
     schema = schema or schemas.TABLES[name]
+    fmt = fmt or table_format(spark, base_dir, name)
     path = table_path(base_dir, name, fmt)
     if fmt == "parquet":
         raw = spark.read.parquet(path)
     elif fmt == "csv":
-        raw = spark.read.option("header", True).option("escape", '"').csv(path)
+        raw = read_csv(spark, path)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     return bind_by_name(raw, schema, name)
@@ -79,7 +119,7 @@ class BasketTables:
         }
 
 
-def load_basket_tables(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> BasketTables:
+def load_basket_tables(spark: SparkSession, base_dir: str, fmt: str | None = None) -> BasketTables:
     return BasketTables(
         orders=read_table(spark, base_dir, "basket_orders", fmt),
         prior=read_table(spark, base_dir, "order_products_prior", fmt),
@@ -90,7 +130,7 @@ def load_basket_tables(spark: SparkSession, base_dir: str, fmt: str = "parquet")
     )
 
 
-def load_requests(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
+def load_requests(spark: SparkSession, base_dir: str, fmt: str | None = None) -> DataFrame:
     return read_table(spark, base_dir, "rec_requests", fmt)
 
 
@@ -112,6 +152,33 @@ def basket_scan(tables: BasketTables) -> DataFrame:
     return counts.unionByName(lines)
 
 
+def column_figures(tables: BasketTables) -> DataFrame:
+    """Per table and column: rows, nulls, distinct values and the total, to compare copies of an export.
+
+    ``total`` sums numbers and, for text, lengths in characters.  Each table is
+    turned into one row per value first; values are then counted per distinct one,
+    which combines before the shuffle, so no column needs a pass of its own.
+    """
+    out = None
+    for name, df in tables.by_name().items():
+        values = F.explode(F.array(*[F.struct(
+            F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("value"),
+            (F.length(f.name) if f.dataType == StringType() else F.col(f.name)).cast("double").alias("size"))
+            for f in df.schema.fields]))
+        one = (df.select(values.alias("v")).groupBy("v.column_name", "v.value")
+               .agg(F.count(F.lit(1)).alias("n"), F.first("v.size").alias("size"))
+               .groupBy("column_name").agg(
+                   F.sum("n").alias("row_count"),
+                   F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+                   F.count("value").alias("distinct_values"), F.sum(F.col("n") * F.col("size")).alias("total")))
+        empty = df.sparkSession.createDataFrame([(f.name,) for f in df.schema.fields], "column_name string")
+        one = empty.join(one, "column_name", "left").select(
+            F.lit(name).alias("table_name"), "column_name",
+            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "nulls", "distinct_values")], "total")
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
 def table_profile(tables: BasketTables) -> DataFrame:
     """Per table and column: declared SQL type, row count, nulls and null share.
 

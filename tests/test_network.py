@@ -92,7 +92,7 @@ def test_item_blocks_give_the_same_top_k(spark):
     model, _, _ = _random_model(spark)
     users = spark.range(12).withColumnRenamed("id", "user_idx")
     whole = nw.catalog_top_k(model, users, 4).collect()
-    blocked = nw.catalog_top_k(model, users, 4, limit_bytes=7 * 3 * 8).collect()
+    blocked = nw.catalog_top_k(model, users, 4, block_rows=7).collect()
 
     def rows(result):
         return sorted((r.user_idx, r.rank, r.item_idx) for r in result)
