@@ -43,13 +43,18 @@ def test_stream_popularity_equals_batch_and_resumes(spark, sf0001):
         pq.write_table(table, os.path.join(staged, path))
     out = os.path.join(folder, "out")
     ckpt = os.path.join(folder, "ckpt")
+    late = os.path.join(folder, "late.parquet")
+    os.rename(os.path.join(staged, "lines-004.parquet"), late)
+    part = run_stream_item_popularity(spark, staged, out, ckpt, "lines-*", max_files_per_trigger=1)
+    assert 0 < part.agg(F.sum("total")).first()[0] < lines.where("product_id is not null").count()
+    os.rename(late, os.path.join(staged, "lines-004.parquet"))
     first = run_stream_item_popularity(spark, staged, out, ckpt, "lines-*",
                                        max_files_per_trigger=1)
-    again = run_stream_item_popularity(spark, staged, out, ckpt, "lines-*",
-                                       max_files_per_trigger=1)
     expected = sorted(map(tuple, product_reorder_rate(lines).collect()))
     assert sorted(map(tuple, first.select("product_id", "total", "reorders", "reorder_rate")
                       .collect())) == expected
+    again = run_stream_item_popularity(spark, staged, out, ckpt, "lines-*",
+                                       max_files_per_trigger=1)
     assert sorted(map(tuple, again.select("product_id", "total", "reorders", "reorder_rate")
                       .collect())) == expected
 
