@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import combinations
 
-#: Bins that the search may fill or refill before it settles for the best packing so far.
-SEARCH_STEPS = 5_000
-#: First items tried for a gap when fillings are enumerated.
-BREADTH = 48
+#: Items that the search may try, besides eight for each to be packed, before it settles for the best packing so far.
+SEARCH_STEPS = 50_000
 
 
 class Stock:
@@ -58,84 +57,83 @@ def best_fit(lengths: Iterable[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _dominates(better: tuple[int, ...], worse: tuple[int, ...]) -> bool:
-    """Whether the items of ``worse`` fit into slots of the sizes in ``better``."""
-    if not worse:
-        return True
-    return any(slot >= worse[0]
-               and _dominates((*better[:i], slot - worse[0], *better[i + 1:]), worse[1:])
-               for i, slot in enumerate(better))
-
-
-def fillings(stock: Stock, room: int) -> list[tuple[int, ...]]:
-    """Undominated ways to fill ``room`` from the stock, least waste first."""
-    found: list[tuple[int, ...]] = []
-    first = stock.largest(room)
-    for _ in range(BREADTH):
-        if not first:
-            break
-        chosen, left = [first], room - first
-        stock.take(first)
-        while item := stock.largest(left):
-            stock.take(item)
-            chosen.append(item)
-            left -= item
-        for item in chosen:
-            stock.put(item)
-        found.append(tuple(chosen))
-        if not left:
-            break  # nothing wastes less
-        first = stock.largest(first - 1)
-    found.sort(key=lambda f: (-sum(f), len(f)))
-    kept: list[tuple[int, ...]] = []
-    for filling in found:
-        if not any(len(k) <= 5 and len(filling) <= 5 and _dominates(k, filling) for k in kept):
-            kept.append(filling)
-    return kept or [()]
-
-
-def complete_bins(lengths: list[int], capacity: int, goal: int,
-                  steps: int = SEARCH_STEPS) -> list[list[int]] | None:
-    """A packing into at most ``goal`` bins, or None if the search finds none.
-
-    Depth-first: the largest item left opens a bin, its undominated fillings
-    are tried in turn, and a branch ends once its waste exceeds what ``goal``
-    bins can spare.
-    """
-    spare = goal * capacity - sum(lengths)
-    stock = Stock(lengths)
-    path: list[tuple[int, tuple[int, ...], Iterator[tuple[int, ...]], int]] = []
-    left = len(lengths)
-
-    def options() -> tuple[int, Iterator[tuple[int, ...]]]:
-        top = stock.largest(capacity)
-        stock.take(top)
-        return top, iter(fillings(stock, capacity - top))
-
-    top, tries = options()
-    while steps > 0 and spare >= 0:
-        steps -= 1
-        filling = next(tries, None)
-        waste = capacity - top - sum(filling) if filling is not None else 0
-        if filling is None or waste > spare:  # fillings come by waste, so the rest is no better
-            stock.put(top)
-            if not path:
-                return None
-            top, filling, tries, waste = path.pop()
+class _Search:
+    """Completes bins one by one; ``steps`` bounds the items it tries."""
+
+    def __init__(self, lengths: list[int], capacity: int, steps: int):
+        self.stock, self.capacity, self.steps = Stock(lengths), capacity, steps
+
+    def _available(self, room: int, chosen: tuple[int, ...]) -> int:
+        """The largest length of at most ``room`` in stock that ``chosen`` does not use up."""
+        item = self.stock.largest(room)
+        while item and self.stock.counts[item] <= chosen.count(item):
+            item = self.stock.largest(item - 1)
+        return item
+
+    def _exact(self, total: int, limit: int, chosen: tuple[int, ...]) -> Iterator[tuple[int, ...]]:
+        """``chosen`` with every choice of further items, none above ``limit``, that add up to ``total``."""
+        if not total:
+            yield chosen
+            return
+        item = self._available(min(total, limit), chosen)
+        while item and self.steps > 0:
+            self.steps -= 1
+            yield from self._exact(total - item, item, (*chosen, item))
+            item = self._available(item - 1, chosen)
+
+    def _dominated(self, filling: tuple[int, ...], waste: int) -> bool:
+        """Whether one item outside could take the place of one or two in the filling and leave smaller ones over."""
+        places = [(n, n) for n in set(filling)]
+        if len(filling) <= 12:
+            places += [(a + b - 1, a + b) for a, b in combinations(filling, 2)]
+        return any(self._available(size + waste, filling) > least for least, size in places)
+
+    def fillings(self, room: int, spare: int) -> Iterator[tuple[int, ...]]:
+        """Undominated ways to fill ``room`` with at most ``spare`` waste, the least waste first.
+
+        Found one at a time; the stock must be as it was whenever the next is asked for.
+        """
+        first = 0 if self._available(room, ()) else room
+        for waste in range(first, min(room, spare) + 1):
+            self.steps -= 1
+            if self.steps < 0:
+                return
+            for filling in self._exact(room - waste, room, ()):
+                if not self._dominated(filling, waste):
+                    yield filling
+
+    def complete(self, goal: int) -> list[list[int]] | None:
+        """A packing into at most ``goal`` bins, or None if the search finds none.
+
+        Depth-first: the largest item left opens a bin and its fillings are tried in
+        turn.  A filling may waste no more than ``goal`` bins can still spare.
+        """
+        stock = self.stock
+        spare = goal * self.capacity - sum(n * k for n, k in stock.counts.items())
+        path: list[tuple[int, Iterator[tuple[int, ...]], tuple[int, ...]]] = []
+        descend = spare >= 0
+        while descend or path:
+            if descend:
+                top = stock.largest(self.capacity)
+                if not top:
+                    return [[t, *f] for t, _, f in path]
+                stock.take(top)
+                tries = self.fillings(self.capacity - top, spare)
+            else:
+                top, tries, filling = path.pop()
+                for item in filling:
+                    stock.put(item)
+                spare += self.capacity - top - sum(filling)
+            filling = next(tries, None)
+            descend = filling is not None
+            if not descend:
+                stock.put(top)
+                continue
             for item in filling:
-                stock.put(item)
-            left += 1 + len(filling)
-            spare += waste
-            continue
-        for item in filling:
-            stock.take(item)
-        left -= 1 + len(filling)
-        spare -= waste
-        path.append((top, filling, tries, waste))
-        if not left:
-            return [[t, *f] for t, f, _, _ in path]
-        top, tries = options()
-    return None
+                stock.take(item)
+            spare -= self.capacity - top - sum(filling)
+            path.append((top, tries, filling))
+        return None
 
 
 def pack(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -143,7 +141,7 @@ def pack(lengths: list[int], capacity: int) -> list[list[int]]:
     best = best_fit(lengths, capacity)
     least = max(-(-sum(lengths) // capacity), sum(2 * n > capacity for n in lengths))
     while len(best) > least:
-        better = complete_bins(lengths, capacity, len(best) - 1, SEARCH_STEPS + len(best))
+        better = _Search(lengths, capacity, SEARCH_STEPS + 8 * len(lengths)).complete(len(best) - 1)
         if better is None:
             break
         best = better

@@ -27,6 +27,7 @@ from cartwise.session import freeze, ship_package
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 BLOCK_PIECES = 20_000
+ENCODED_BYTES = 1 << 22  # texts encoded at once: a larger slice has fewer different words for its size
 VOCABULARY = "word_bpe_49k.json"
 
 _PIECES = "doc_id bigint, row bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -46,11 +47,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SE
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_path)
         for batch in batches:
-            for part in text_slices(batch):
-                texts = [t or b"" for t in part["text"].cast(pa.binary()).to_pylist()]
+            for part in text_slices(batch, limit=ENCODED_BYTES):
                 rows = []
                 for doc, row, ids in zip(part["doc_id"].to_pylist(), part["row"].to_pylist(),
-                                         encoder.encode(texts)):
+                                         encoder.encode(part["text"])):
                     ids += end
                     rows += [(doc, row, at // step, at // 4, len(ids[at:at + step]) // 4,
                               zlib.crc32(ids[at:at + step])) for at in range(0, len(ids), step)]
