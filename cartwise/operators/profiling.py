@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cartwise.functions.ranking import global_row_number
 from cartwise.functions.stats import describe
 from cartwise.operators.interactions import distinct_orders
+from cartwise.session import freeze
 
 WEEKDAYS = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
 
@@ -87,15 +88,26 @@ def global_reorder_rate(prior: DataFrame) -> DataFrame:
                      F.avg(F.col("reordered").cast("double")).alias("reorder_rate"))
 
 
-def product_stats(prior: DataFrame) -> DataFrame:
-    """(product_id, purchases, reorders) over history lines with a product, repeats counted.
+def line_stats(prior: DataFrame) -> DataFrame:
+    """(product_id, purchases, reorders) over all history lines, those without a product as a row of their own.
 
-    One partial-aggregated pass over the lines; every per-product table below
-    derives from this small table (one row per purchased product).
+    One partial-aggregated pass over the lines; every per-product table and line
+    total below can be taken from this small table.
     """
-    return (prior.where(F.col("product_id").isNotNull()).groupBy("product_id")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("purchases"),
-                 F.sum(F.col("reordered").cast("bigint")).cast("bigint").alias("reorders")))
+    return prior.groupBy("product_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("purchases"),
+        F.sum(F.col("reordered").cast("bigint")).cast("bigint").alias("reorders"))
+
+
+def product_stats(prior: DataFrame) -> DataFrame:
+    """(product_id, purchases, reorders) over history lines with a product, repeats counted."""
+    return line_stats(prior.where(F.col("product_id").isNotNull()))
+
+
+def reorder_rate_of_lines(lines: DataFrame) -> DataFrame:
+    """``global_reorder_rate`` from ``line_stats``; ``reordered`` is never null."""
+    return lines.agg(F.coalesce(F.sum("purchases"), F.lit(0)).alias("lines"),
+                     F.try_divide(F.sum("reorders"), F.sum("purchases")).alias("reorder_rate"))
 
 
 def reorder_rate_of(stats: DataFrame) -> DataFrame:
@@ -260,11 +272,12 @@ def active_users(orders: DataFrame, within: float = 30) -> DataFrame:
         .cast("bigint").alias("active"))
 
 
-def dataset_volumes(orders: DataFrame, prior: DataFrame, products: DataFrame) -> DataFrame:
+def dataset_volumes(orders: DataFrame, prior: DataFrame, products: DataFrame, lines: int | None = None) -> DataFrame:
+    """One row of headline sizes; ``lines`` spares counting the history if it is known."""
     o = orders.agg(F.countDistinct("user_id").alias("users"),
                    F.countDistinct("order_id").alias("orders")).first()
     p = products.agg(F.countDistinct("product_id").alias("products")).first()["products"]
-    lines = prior.count()
+    lines = prior.count() if lines is None else lines
     users, n_orders = int(o["users"]), int(o["orders"])
     denom = users * int(p)
     sparsity = 1.0 - lines / denom if denom else None
@@ -288,11 +301,14 @@ def summary_row(volumes, per_user_stats, coverage, active, reorder, concentratio
 
 def dataset_summary(orders: DataFrame, prior: DataFrame, train: DataFrame,
                     products: DataFrame) -> DataFrame:
-    """One row combining the headline single-row results."""
-    stats = product_stats(prior)
-    return summary_row(dataset_volumes(orders, prior, products).first(),
+    """One row combining the headline single-row results; reads every table once."""
+    lines = freeze(line_stats(prior), "line_stats")
+    orders = freeze(distinct_orders(orders, "user_id", "order_number", "days_since_prior_order"), "orders")
+    stats = lines.where(F.col("product_id").isNotNull())
+    reorder = reorder_rate_of_lines(lines).first()
+    return summary_row(dataset_volumes(orders, prior, products, reorder["lines"]).first(),
                        orders_per_user_stats(orders).first(),
                        item_support_coverage(prior, stats=stats).first(),
-                       active_users(orders).first(), global_reorder_rate(prior).first(),
+                       active_users(orders).first(), reorder,
                        popularity_concentration(prior, stats=stats).first(),
                        last_basket_stats(train, orders).first(), prior.sparkSession)

@@ -160,7 +160,7 @@ FROM ({_TRUTH}) GROUP BY user_id
 
 
 def item_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return bl.item_popularity(Workload(spark, base_dir).pairs)
+    return bl.item_popularity(Workload(spark, base_dir).positives)
 
 
 ITEM_POPULARITY_SQL = f"""
@@ -173,7 +173,7 @@ FROM pp JOIN iv USING (product_id) GROUP BY iv.item_idx
 def popularity_recommend(spark: SparkSession, base_dir: str) -> DataFrame:
     w = Workload(spark, base_dir)
     users = w.user_vocab.select(F.col("idx").alias("user_idx"))
-    return bl.popularity_recommend(w.pairs, users, K)
+    return bl.popularity_recommend(w.positives, users, K)
 
 
 POPULARITY_RECOMMEND_SQL = f"""

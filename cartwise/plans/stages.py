@@ -371,25 +371,27 @@ def run_eda_report(spark: SparkSession, base_dir: str, out_dir: str) -> DataFram
     """Write every exploratory summary table; return (table_name, rows) of what was written.
 
     Three small intermediates are computed once and written to the shared
-    folder: distinct orders, per-order basket sizes and per-product counts.
+    folder: distinct orders, per-order basket sizes and per-product line counts.
     Every summary derives from them, so the large line table is scanned only
     for the tables that need line-level detail.
     """
     t = load_basket_tables(spark, base_dir)
     orders = ix.distinct_orders(t.orders).transform(freeze)
     sizes = pf.basket_sizes(t.prior).transform(freeze)
-    stats = pf.product_stats(t.prior).transform(freeze)
+    lines = pf.line_stats(t.prior).transform(freeze)
+    stats = lines.where(F.col("product_id").isNotNull())
+    reorder_rate = pf.reorder_rate_of_lines(lines)
     per_user = pf.orders_per_user(orders)
     curve = pf.popularity_curve(t.prior, stats=stats)
     tables = {
-        "dataset_volumes": pf.dataset_volumes(orders, t.prior, t.products),
+        "dataset_volumes": pf.dataset_volumes(orders, t.prior, t.products, reorder_rate.first()["lines"]),
         "orders_per_user_stats": pf.orders_per_user_stats(orders),
         "orders_per_user_hist": pf.histogram(per_user, "orders", 50),
         "orders_per_user_hist_30": pf.histogram(per_user.where(F.col("orders") <= 30), "orders", 30),
         "basket_size_stats": describe(sizes, "basket_size"),
         "basket_size_hist_40": pf.histogram(sizes.where(F.col("basket_size") <= 40),
                                             "basket_size", 40),
-        "global_reorder_rate": pf.global_reorder_rate(t.prior),
+        "global_reorder_rate": reorder_rate,
         "product_reorder_rate": pf.reorder_rate_of(stats),
         "product_reorder_stats": pf.product_reorder_stats(t.prior, stats=stats),
         "popularity_curve": curve,
