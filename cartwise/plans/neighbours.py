@@ -86,12 +86,15 @@ def neighbour_holdout_eval(spark: SparkSession, base_dir: str) -> DataFrame:
 _MEANS = ("COUNT(*) AS users, SUM(hits)::BIGINT AS hits, AVG(precision_at_k) AS precision_at_k, "
           "AVG(recall_at_k) AS recall_at_k, AVG(ndcg_at_k) AS ndcg_at_k, AVG(map_at_k) AS map_at_k")
 
-NEIGHBOUR_HOLDOUT_EVAL_SQL = f"""
-WITH {_O}, {_POP_LIST}, {_similar_sql("near", "SELECT * FROM order_products_prior")},
+# CTEs ending in ``lists``: each shopper's ten products by summed similarity, learned on history.
+NEIGHBOUR_LISTS_SQL = f"""{_similar_sql("near", "SELECT * FROM order_products_prior")},
 scores AS (SELECT c.user_id, near.similar_product_id AS product_id, ROUND(SUM(near.similarity), 9) AS score
            FROM near_cells c JOIN near USING (product_id) GROUP BY ALL),
 lists AS (SELECT user_id, product_id, ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY score DESC, product_id) AS rank
-          FROM scores WHERE score > 0 QUALIFY rank <= {K}),
+          FROM scores WHERE score > 0 QUALIFY rank <= {K})"""
+
+NEIGHBOUR_HOLDOUT_EVAL_SQL = f"""
+WITH {_O}, {_POP_LIST}, {NEIGHBOUR_LISTS_SQL},
 nm AS (WITH {metrics_sql("SELECT user_id, rank, product_id FROM lists", _TRUTH)} SELECT * FROM per_user),
 pm AS (WITH {metrics_sql(_POP_RECS, _TRUTH)} SELECT * FROM per_user)
 SELECT 'neighbours' AS model, {_MEANS} FROM nm UNION ALL SELECT 'popularity', {_MEANS} FROM pm
