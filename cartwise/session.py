@@ -113,16 +113,24 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
+def discard_at_exit(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table of this run when the application ends."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hpath)
+
+
 def freeze(df: DataFrame, name: str = "frozen") -> DataFrame:
     """Write ``df`` once to a new Parquet table under the checkpoint root and read it back.
 
     This cuts lineage like a reliable checkpoint but computes the input a
     single time, and the result survives the loss of any executor.  The known
-    schema is passed to the reader, so reading back starts no inference job.
+    schema is passed to the reader, so reading back starts no inference job.  The
+    table lasts as long as the application.
     """
     spark = df.sparkSession
     path = fresh_work_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
+    discard_at_exit(spark, path)
     return read_written(spark, path, df)
 
 
