@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words remembered from the present and, as many again, from the time before.
-MEMO_WORDS = 400_000
+MEMO_WORDS = 250_000
 
 _MARKS = string.punctuation
 
