@@ -127,18 +127,28 @@ def keep_distinct(docs: DataFrame) -> DataFrame:
     Dropped rows are named by id and text.  Where a row that stays is repeated
     with the same id, all but one of its repeats go as well.
     """
+    key, own_id, own_digest = (unused_name(docs, n) for n in ("row_key", "own_id", "own_digest"))
     gone = freeze(duplicate_groups(docs).where("not kept").select(
-        _short(F.struct("doc_id", "digest")).alias("row_key"),
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("repeats")).distinct(), "dropped")
-    name = unused_name(docs, "row_key")
+        _short(F.struct("doc_id", "digest")).alias(key), F.col("doc_id").alias(own_id),
+        F.col("digest").alias(own_digest), F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("repeats"))
+        .distinct(), "dropped")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    keyed = docs.withColumn(name, _short(F.struct(F.col("doc_id").cast("bigint"), sha256(text))))
-    dropped = gone.select(F.col("row_key").alias(name))
-    kept = keyed.join(dropped, name, "left_anti")
-    repeated = gone.where("repeats").select(F.col("row_key").alias(name))
+    named = (docs.withColumn(own_id, F.col("doc_id").cast("bigint")).withColumn(own_digest, sha256(text))
+             .withColumn(key, _short(F.struct(F.col(own_id).alias("doc_id"), F.col(own_digest).alias("digest")))))
+
+    def listed(rows: DataFrame, names: DataFrame, how: str) -> DataFrame:
+        a, b = rows.alias("a"), names.alias("b")
+        return a.join(b, (F.col(f"a.{own_digest}") == F.col(f"b.{own_digest}"))
+                      & F.col(f"a.{own_id}").eqNullSafe(F.col(f"b.{own_id}")), how)
+
+    # The short keys spare most texts a shuffle; whether a row is meant is decided by id and digest.
+    keys = gone.select(key).distinct()
+    likely = named.join(keys, key, "left_semi")
+    kept = named.join(keys, key, "left_anti").union(listed(likely, gone, "left_anti"))
+    repeated = gone.where("repeats")
     if not repeated.isEmpty():
-        kept = kept.union(keyed.join(repeated, name, "left_semi").dropDuplicates([name]))
-    return kept.drop(name)
+        kept = kept.union(listed(likely, repeated, "left_semi").dropDuplicates([own_id, own_digest]))
+    return kept.drop(key, own_id, own_digest)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -172,7 +172,7 @@ def copy_counts(units: DataFrame, weights: Sequence[float] = WEIGHTS, share: flo
                 max_copies: int = MAX_COPIES, seed: int = SEED) -> DataFrame:
     """How often each unit enters the mix, for ``units`` with ``key``, ``source``, ``size``.
 
-    Returns ``key``, ``size``, ``source_size``, ``target`` and ``copies``, one
+    Returns ``key``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``, one
     row per row of ``units``.  Units of size 0 add nothing and are taken as
     often as is certain.  A null source is a source like any other.  Equal runs
     give equal results.
@@ -190,7 +190,7 @@ def copy_counts(units: DataFrame, weights: Sequence[float] = WEIGHTS, share: flo
         "source_no", "key", F.col("size").cast("bigint").alias("size"), F.col("taken").cast("bigint").alias("extra"))
     settled = plan.where(~is_open).select("source_no", "key", "size", F.lit(0).cast("bigint").alias("extra"))
     return (rounded.union(settled).join(sources, "source_no")
-            .select("key", "size", "source_size", "target",
+            .select("key", "source", "size", "source_size", "target",
                     (F.floor(ratio).cast("bigint") + F.col("extra")).alias("copies")))
 
 
@@ -201,14 +201,15 @@ def mix_documents(docs: DataFrame, seed: int = SEED, **options) -> DataFrame:
     number of copies.  Rows without words are left out unless their source is
     taken whole.
     """
-    unit, times, copy = (unused_name(docs, n) for n in ("unit", "times", "copy"))
+    unit, origin, times, copy = (unused_name(docs, n) for n in ("unit", "origin", "times", "copy"))
     text, source = F.col("text").cast("string"), F.col("source").cast("string")
     own_key = F.xxhash64(F.col("doc_id").cast("bigint"), source, text)
     units = (docs.select(own_key.alias("key"), source.alias("source"), count_words(text).alias("size"))
              .groupBy("key", "source").agg(F.sum("size").alias("size")))
     taken = freeze(copy_counts(units, seed=seed, **options).where("copies > 0").select(
-        F.col("key").alias(unit), F.col("copies").alias(times)), "copies")
-    return (docs.withColumn(unit, own_key).join(taken, unit)
+        F.col("key").alias(unit), F.col("source").alias(origin), F.col("copies").alias(times)), "copies")
+    keyed = docs.withColumn(unit, own_key)
+    return (keyed.join(taken, (keyed[unit] == taken[unit]) & source.eqNullSafe(taken[origin]))
             .withColumn(copy, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(times))))
             .select(*[F.col(f"`{c}`") for c in docs.columns]))
 

@@ -24,6 +24,8 @@ SHARDS = 8
 SEED = 31
 #: Rows that a shard permutes in one task; larger shards are permuted in several ranges.
 RANGE_ROWS = 50_000
+#: The same for the bytes of text in its rows.
+RANGE_BYTES = 128 << 20
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition above these bits
 
@@ -33,16 +35,22 @@ def shard_sizes(n_rows: int, shards: int) -> np.ndarray:
     return np.array([n_rows // shards + (s < n_rows % shards) for s in range(shards)], dtype=np.int64)
 
 
-def _draw(rng: np.random.Generator, good: int, bad: int, n: int) -> int:
-    """How many of ``n`` rows drawn from ``good + bad`` are good.
+def draw_good(rng: np.random.Generator, good: int, bad: int, n: int) -> int:
+    """How many of ``n`` rows drawn from ``good + bad`` are good: the hypergeometric law for any numbers.
 
-    NumPy draws the hypergeometric law below a billion rows.  Beyond that a
-    partition is a vanishing part of the rows and the binomial law takes its
-    place, held to counts that are possible.
+    NumPy's own draw ends at a billion rows.  Here the probabilities around the
+    most likely count follow from each other by ratios; those left out, over 40
+    standard deviations away, are below what a float can add.
     """
-    if max(good, bad) < 1_000_000_000:
-        return int(rng.hypergeometric(good, bad, n))
-    return int(min(max(rng.binomial(n, good / (good + bad)), n - bad), good))
+    low, high = max(0, n - bad), min(n, good)
+    share = good / max(1, good + bad)
+    reach = 40 * int(np.sqrt(n * share * (1 - share)) + 2)
+    low, high = max(low, int(n * share) - reach), min(high, int(n * share) + reach)
+    k = np.arange(low, high, dtype=np.float64)
+    steps = np.log(good - k) + np.log(n - k) - np.log(k + 1) - np.log(bad - n + k + 1)
+    logs = np.r_[0.0, np.cumsum(steps)]
+    summed = np.cumsum(np.exp(logs - logs.max()))
+    return low + int(np.searchsorted(summed, rng.random() * summed[-1], side="right"))
 
 
 def communication_matrix(rows_of: dict[int, int], shards: int, seed: int) -> dict[int, np.ndarray]:
@@ -54,33 +62,32 @@ def communication_matrix(rows_of: dict[int, int], shards: int, seed: int) -> dic
         counts, want, rest = np.zeros(shards, dtype=np.int64), rows_of[part], int(left.sum())
         for s in range(shards):
             rest -= int(left[s])
-            counts[s] = _draw(rng, int(left[s]), rest, want)
+            counts[s] = draw_good(rng, int(left[s]), rest, want)
             want -= int(counts[s])
         left = left - counts
         matrix[part] = counts
     return matrix
 
 
-def _deal(matrix: dict[int, np.ndarray], seed: int):
-    """A column function from row number to shard: each partition's rows in permuted order."""
+def _deal(seed: int):
+    """A column function from row number and its partition's counts to the shard, in permuted order."""
     dealt: dict[int, np.ndarray] = {}
 
-    def shards_of(part: int) -> np.ndarray:
+    def shards_of(part: int, counts: np.ndarray) -> np.ndarray:
         if part not in dealt:
-            dealt.clear()  # rows of a partition come together
-            counts = matrix[part]
+            dealt.clear()  # rows of a partition mostly come together
             labels = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
             dealt[part] = np.random.default_rng([seed, part, 1]).permutation(labels)
         return dealt[part]
 
     @F.pandas_udf("int")
-    def deal(row: pd.Series) -> pd.Series:
+    def deal(row: pd.Series, counts: pd.Series) -> pd.Series:
         numbers = row.to_numpy(dtype=np.int64)
         parts, places = numbers >> _ROW_BITS, numbers & ((1 << _ROW_BITS) - 1)
         out = np.empty(len(numbers), dtype=np.int32)
         for part in np.unique(parts):
             own = parts == part
-            out[own] = shards_of(int(part))[places[own]]
+            out[own] = shards_of(int(part), counts.iloc[int(np.argmax(own))])[places[own]]
         return pd.Series(out)
 
     return deal
@@ -97,16 +104,22 @@ def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = SEED,
     ``shard`` or ``slot``, which are replaced.
     """
     ship_package(docs.sparkSession)
-    row, span, draw, start = (unused_name(docs, n) for n in ("row_no", "range_no", "draw", "start"))
+    row, span, draw, start, part, counts = (unused_name(docs, n) for n in (
+        "row_no", "range_no", "draw", "start", "part_no", "shard_counts"))
     docs = docs.drop("shard", "slot")
     kept = freeze(docs.withColumn(row, F.monotonically_increasing_id()), "shard_input")
-    part = F.shiftright(row, _ROW_BITS).alias("part")
-    rows_of = {r["part"]: r["count"] for r in kept.groupBy(part).count().collect()}
-    matrix = communication_matrix(rows_of, shards, seed)
+    kept = kept.withColumn(part, F.shiftright(row, _ROW_BITS))
+    texts = [F.coalesce(F.octet_length(f"`{f.name}`"), F.lit(0)).cast("bigint")
+             for f in docs.schema if f.dataType.typeName() in ("string", "binary")]
+    found = kept.groupBy(part).agg(F.count(F.lit(1)), F.sum(sum(texts, F.lit(0)))).collect()
+    rows_of, n_bytes = {r[0]: r[1] for r in found}, sum(r[2] for r in found)
+    matrix = [(p, c.tolist()) for p, c in communication_matrix(rows_of, shards, seed).items()]
+    # Written, so that the planner knows its size: one short row for each partition.
+    table = freeze(docs.sparkSession.createDataFrame(matrix, f"{part} bigint, {counts} array<bigint>"), "matrix")
 
     # Within a shard, rows are ordered by a random number.  Equal ranges of it are sorted apart.
-    ranges = max(1, -(-sum(rows_of.values()) // (shards * range_rows)))
-    dealt = (kept.withColumn("shard", _deal(matrix, seed)(row))
+    ranges = max(1, -(-sum(rows_of.values()) // (shards * range_rows)), -(-n_bytes // (shards * RANGE_BYTES)))
+    dealt = (kept.join(table, part).withColumn("shard", _deal(seed)(row, counts)).drop(part, counts)
              .withColumn(draw, F.shiftrightunsigned(F.xxhash64(F.lit(seed), row), 33))
              .withColumn(span, F.shiftright(F.col(draw) * ranges, 31)))
     before = Window.partitionBy("shard").orderBy(span).rowsBetween(Window.unboundedPreceding, -1)
