@@ -3,13 +3,18 @@
 Candidates are values assigned to key-like names, strings in the format of
 known keys, and long unbroken strings with a digit in them.  Most are harmless:
 checksums, card-like numbers, file names, long words.  A random forest tells
-them apart by the candidate's length and kinds of characters, how often one
-kind turns into another, how much of it dictionary words cover, the kind of
-path it lies in, and the words beside it.  It is trained on labelled findings.
+them apart by the candidate's length and kinds of characters, how many of its
+letters follow each other as they do in words, how much of it dictionary words
+cover, whether it has the format of a known key or of code and placeholders,
+the kind of path it lies in, and the words beside it.  It is trained on
+labelled findings.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from typing import NamedTuple
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import HashingTF, VectorAssembler
@@ -38,7 +43,8 @@ _FOUND = (
     rf"{_CHAR}*[0-9]{_CHAR}*(?:={{1,2}}(?![A-Za-z0-9_+/\"'-]))?))")
 #: Characters before and after a candidate in which neighbouring words are looked for.
 NEAR_CHARS = 40
-DICTIONARY_WORDS = 300
+#: Frequent words that coverage is measured with, and those that letter pairs are counted in.
+DICTIONARY_WORDS, PAIR_WORDS = 300, 5_000
 NEIGHBOUR_BUCKETS = 256
 TREES, DEPTH, SEED = 30, 8, 7
 #: Labelled findings used for training; more are sampled down to about this many.
@@ -46,6 +52,18 @@ MAX_FINDINGS = 50_000
 
 #: Parts of paths where strings that look like secrets are mostly harmless.
 HARMLESS_PATHS = r"(?i)(test|example|sample|mock|fixture|doc|lock|vendor|dist|min\.)"
+#: Values that stand for a secret without being one: empty values, types, variables, calls and fillers.
+PLACEHOLDERS = (r"(?i)^(?:null|none|nil|undefined|true|false|str(?:ing)?|int(?:eger)?|bool(?:ean)?|bytes|text|any"
+                r"|required|optional|changeme|redacted|x{3,}|\*{3,}|\.{3,}|<.*>|\$\{.*|\$\w+|\{\{.*|%\w+%?"
+                r"|[a-z_][\w.]*[(\[].*|(?:self|this|process|config|os|env)\.[\w.]+)[;,)]*$")
+
+
+class Language(NamedTuple):
+    """How the texts around the candidates are written."""
+
+    words: list[str]
+    #: A pattern for letters whose next letter follows them more often than one in 26 times.
+    pairs: str
 
 
 def candidates(texts: DataFrame) -> DataFrame:
@@ -72,11 +90,22 @@ def candidates(texts: DataFrame) -> DataFrame:
                         "candidate", "before", "after")
 
 
-def common_words(texts: DataFrame, n: int = DICTIONARY_WORDS) -> list[str]:
-    """The ``n`` most frequent lower-case words of four letters or more, over all texts."""
+def language_of(texts: DataFrame) -> Language:
+    """The most frequent lower-case words of four letters or more, over all texts, and their letter pairs."""
     words = F.regexp_extract_all(F.col("text"), F.lit(r"(?<![A-Za-z])[a-z]{4,12}(?![A-Za-z])"), F.lit(0))
-    counts = texts.select(F.explode(words).alias("word")).groupBy("word").count()
-    return [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(n).collect()]
+    counts = texts.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    rows = counts.orderBy(F.desc("n"), "word").limit(PAIR_WORDS).collect()
+    pairs: Counter[str] = Counter()
+    for word, n in rows:
+        for pair in map("".join, zip(word, word[1:])):
+            pairs[pair] += n
+    firsts: dict[str, int] = {}
+    for pair, n in pairs.items():
+        firsts[pair[0]] = firsts.get(pair[0], 0) + n
+    followers = {a: "".join(sorted(p[1] for p, n in pairs.items() if p[0] == a and 26 * n > total))
+                 for a, total in sorted(firsts.items())}
+    return Language([r["word"] for r in rows[:DICTIONARY_WORDS]],
+                    "|".join(f"{a}(?=[{then}])" for a, then in followers.items()) or "(?!)")
 
 
 def _changes(text: Column) -> Column:
@@ -86,14 +115,17 @@ def _changes(text: Column) -> Column:
     return F.length(kinds) - 1
 
 
-def features(found: DataFrame, dictionary: list[str]) -> DataFrame:
+def features(found: DataFrame, language: Language) -> DataFrame:
     """``found`` with the numbers and neighbouring words that the forest looks at."""
     c, n = F.col("candidate"), F.length("candidate")
-    covered = n - F.length(F.regexp_replace(F.lower(c), "|".join(dictionary) or "(?!)", ""))
+    covered = n - F.length(F.regexp_replace(F.lower(c), "|".join(language.words) or "(?!)", ""))
     words = F.split(F.lower(F.concat_ws(" ", "before", "after")), r"[^a-z]+")
     last = F.regexp_extract(F.lower(F.coalesce("before", F.lit(""))), r"([a-z]+)[^a-z]*$", 1)
     return found.select(
         "*", n.cast("double").alias("length"), (_changes(c) / n).alias("changes"),
+        (F.regexp_count(F.lower(c), F.lit(language.pairs)) / n).alias("familiar"),
+        c.rlike(f"^(?:{KNOWN_KEYS})").cast("double").alias("known_format"),
+        c.rlike(PLACEHOLDERS).cast("double").alias("placeholder"),
         (covered / n).alias("coverage"), (F.regexp_count(c, F.lit("[0-9]")) / n).alias("digits"),
         (F.regexp_count(c, F.lit("[0-9a-f]")) / n).alias("hex"),
         F.coalesce(F.col("path").rlike(HARMLESS_PATHS), F.lit(False)).cast("double").alias("harmless_path"),
@@ -101,24 +133,27 @@ def features(found: DataFrame, dictionary: list[str]) -> DataFrame:
         F.filter(F.concat(words, F.array(F.concat(F.lit("last:"), last))), lambda w: w != "").alias("near"))
 
 
-def train_filter(findings: DataFrame, dictionary: list[str], max_findings: int = MAX_FINDINGS,
-                 seed: int = SEED) -> PipelineModel:
-    """A forest fitted on ``findings``: candidate rows with ``is_secret`` (0 or 1).
+def draw_findings(findings: DataFrame, max_findings: int = MAX_FINDINGS, seed: int = SEED) -> DataFrame:
+    """About ``max_findings`` labelled rows of ``findings``, drawn by a hash of the row.
 
-    About ``max_findings`` labelled rows are used, drawn by a hash of the row.
+    They are written once, as fitting passes over its rows many times.
     """
-    rows = findings.where("is_secret is not null and candidate is not null")
+    rows = findings.where("is_secret is not null and candidate <> ''")
     share = min(1.0, max_findings / max(1, rows.count()))
-    # Written once: fitting passes over its rows many times.
-    drawn = freeze(rows.where(
+    return freeze(rows.where(
         F.pmod(F.xxhash64(F.lit(seed), "candidate", "before", "after"), F.lit(1_000_000))
         < int(share * 1_000_000)), "findings")
-    numbers = ["length", "changes", "coverage", "digits", "hex", "harmless_path", "assigned"]
+
+
+def train_filter(findings: DataFrame, language: Language, seed: int = SEED) -> PipelineModel:
+    """A forest fitted on ``findings``: candidate rows with ``is_secret``, both 0 and 1 among them."""
+    numbers = ["length", "changes", "familiar", "known_format", "placeholder", "coverage", "digits", "hex",
+               "harmless_path", "assigned"]
     steps = [HashingTF(inputCol="near", outputCol="near_counts", numFeatures=NEIGHBOUR_BUCKETS, binary=True),
              VectorAssembler(inputCols=[*numbers, "near_counts"], outputCol="seen"),
              RandomForestClassifier(featuresCol="seen", labelCol="is_secret", numTrees=TREES, maxDepth=DEPTH,
                                     seed=seed, featureSubsetStrategy="onethird")]
-    return Pipeline(stages=steps).fit(features(drawn, dictionary).withColumn(
+    return Pipeline(stages=steps).fit(features(findings, language).withColumn(
         "is_secret", F.col("is_secret").cast("double")))
 
 
@@ -128,11 +163,18 @@ def scan_secrets(texts: DataFrame, findings: DataFrame, seed: int = SEED) -> Dat
     Returns ``doc_id``, ``start``, ``candidate``, ``score`` (share of trees for a
     secret) and ``is_secret``.  Null and empty texts have no candidates, a null
     path counts as harmless in no way, and repeated rows are reported as often
-    as they occur.
+    as they occur.  An empty table gives no rows.  Findings of one label only
+    give that label to every candidate; without any, all count as secrets.
     """
-    dictionary = common_words(texts)
-    model = train_filter(findings, dictionary, seed=seed)
+    drawn = draw_findings(findings, seed=seed)
+    labels = [int(r[0]) for r in drawn.select("is_secret").distinct().collect()]
+    if len(labels) < 2:
+        only = labels[0] if labels else 1
+        return candidates(texts).select("doc_id", "start", "candidate", F.lit(float(only)).alias("score"),
+                                        F.lit(only == 1).alias("is_secret"))
+    language = language_of(texts)
+    model = train_filter(drawn, language, seed)
     found = freeze(candidates(texts), "candidates")
-    return model.transform(features(found, dictionary)).select(
+    return model.transform(features(found, language)).select(
         "doc_id", "start", "candidate", F.get(vector_to_array("probability"), F.lit(1)).alias("score"),
         (F.col("prediction") == 1).alias("is_secret"))
