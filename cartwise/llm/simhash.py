@@ -6,15 +6,17 @@ fingerprints differ in few bits are near-duplicates.
 
 **Finding pairs.** ``d`` differing bits touch at most ``d`` of the eight
 bytes, so two linked fingerprints share at least ``8 - d`` bytes at the same
-positions.  The index lists every fingerprint under each choice of ``8 - d``
-byte positions with the bytes found there.  The number of lists in which two
-fingerprints meet is then a function of how many positional bytes they share:
-a pair below the guaranteed minimum meets in none, a pair at or above it in at
-least one, so the lists themselves do the counting and no pair is built only
-to be thrown away.  Within a list, fingerprints differ in the ``d`` free bytes
-alone.  Candidates there are verified by their bit distance: every fingerprint
-looks up the few values within reach by binary search, so a list of many near
-copies costs its length, not its square.
+positions.  The inverted index lists every fingerprint under each choice of
+``7 - d`` byte positions with the bytes found there.  Every list in which two
+fingerprints meet is one match of the pair; matches are tallied, and a pair
+with fewer than the ``8 - d`` matches that a linked one is bound to have goes.
+What is left is verified by its bit distance.
+
+Lists of single bytes would hold a share of all pairs that grows with the
+square of the input; lists of several bytes stay short.  Only many near copies
+of one text make a list long.  There each fingerprint looks up the values
+within reach instead of meeting every other one, so linked pairs keep all
+their matches and a list costs its length, not its square.
 
 Equal fingerprints are collapsed first; groups of exact copies of any size
 are one entry of the index.
@@ -38,6 +40,8 @@ from cartwise.session import freeze, ship_package
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
+#: Up to this length, all pairs of an index list are tallied; beyond, only those within reach.
+SHORT_LIST = 64
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -110,6 +114,10 @@ def fingerprint_table(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     return narrow.mapInArrow(run, "doc_id bigint, fingerprint bigint")
 
 
+def _mask(positions: tuple[int, ...]) -> int:
+    return sum(255 << (8 * byte) for byte in positions)
+
+
 def _flips(free_bytes: tuple[int, ...], max_bits: int) -> np.ndarray:
     """All changes of one to ``max_bits`` bits within the free bytes."""
     bits = [np.uint64(1) << np.uint64(8 * byte + i) for byte in free_bytes for i in range(8)]
@@ -117,51 +125,50 @@ def _flips(free_bytes: tuple[int, ...], max_bits: int) -> np.ndarray:
                      for c in combinations(bits, n)], dtype=np.uint64)
 
 
-def _links_in_lists(max_bits: int):
-    """Verify candidates in index lists that arrive in the order of list and fingerprint."""
-    free = list(combinations(range(8), max_bits))
-    flips = [_flips(f, max_bits) for f in free]
-    masks = [np.bitwise_or.reduce([np.uint64(255) << np.uint64(8 * b) for b in f]) for f in free]
-
-    def owned(change: np.ndarray, at: int) -> np.ndarray:
-        """A pair that meets in several lists is reported by the first of them."""
-        first = np.full(len(change), len(free))
-        for n in range(len(free) - 1, -1, -1):
-            first[(change & ~masks[n]) == 0] = n
-        return first == at
-
-    own_flips = [f[owned(f, n)] for n, f in enumerate(flips)]
+def _matches_in_lists(choices: list[tuple[int, ...]], max_bits: int):
+    """Pairs that meet in index lists, which arrive in the order of choice and bytes."""
+    masks = np.array([_mask(c) for c in choices], dtype=np.uint64)
+    flips = [_flips(tuple(set(range(8)) - set(c)), max_bits) for c in choices]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None  # the last list of a batch may go on in the next one
+        choice, prints = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64)
         for batch in batches:
-            choice = np.asarray(batch["choice"], dtype=np.int64)
-            prints = np.asarray(batch["fingerprint"], dtype=np.int64).view(np.uint64)
-            if rest is not None:
-                choice, prints = np.r_[rest[0], choice], np.r_[rest[1], prints]
-            held = prints & ~np.array(masks, dtype=np.uint64)[choice]
-            tail = int(np.flatnonzero((choice != choice[-1]) | (held != held[-1]))[-1]) + 1 \
-                if (choice[0], held[0]) != (choice[-1], held[-1]) else 0
-            rest = choice[tail:], prints[tail:]
-            yield from links(choice[:tail], prints[:tail], held[:tail])
-        if rest is not None:
-            yield from links(*rest, rest[1] & ~np.array(masks, dtype=np.uint64)[rest[0]])
-
-    def links(choice: np.ndarray, prints: np.ndarray, held: np.ndarray):
-        if len(prints) < 2:
-            return
-        same = (choice[1:] == choice[:-1]) & (held[1:] == held[:-1])
-        shared = np.r_[same, False] | np.r_[False, same]
-        for n in np.unique(choice[shared]):
-            members = np.sort(prints[shared & (choice == n)])
-            for flip in own_flips[n]:
+            choice = np.r_[choice, np.asarray(batch["choice"], dtype=np.int64)]
+            prints = np.r_[prints, np.asarray(batch["fingerprint"], dtype=np.int64).view(np.uint64)]
+            starts = list_starts(choice, prints)
+            if len(starts) > 1:  # the last list may go on in the next batch
+                end = starts[-1]
+                yield from matches(choice[:end], prints[:end], starts[:-1])
+                choice, prints = choice[end:], prints[end:]
+        if len(prints):
+            yield from matches(choice, prints, list_starts(choice, prints))
+
+    def list_starts(choice: np.ndarray, prints: np.ndarray) -> np.ndarray:
+        held = prints & masks[choice]
+        return np.flatnonzero(np.r_[len(prints) > 0, (choice[1:] != choice[:-1]) | (held[1:] != held[:-1])])
+
+    def matches(choice: np.ndarray, prints: np.ndarray, starts: np.ndarray):
+        sizes = np.diff(np.r_[starts, len(prints)])
+        number, size = np.repeat(np.arange(len(sizes)), sizes), np.repeat(sizes, sizes)
+        short = (size > 1) & (size <= SHORT_LIST)
+        members, number = prints[short], number[short]
+        for step in range(1, SHORT_LIST):
+            at = np.flatnonzero(number[step:] == number[:-step])
+            if not len(at):
+                break
+            yield pairs(members[at], members[at + step])
+        for n in np.unique(choice[size > SHORT_LIST]):
+            members = np.sort(prints[(size > SHORT_LIST) & (choice == n)])
+            for flip in flips[n]:
                 wanted = members ^ flip
                 at = np.minimum(np.searchsorted(members, wanted), len(members) - 1)
                 hit = (members[at] == wanted) & (members < wanted)
                 if hit.any():
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(members[hit].view(np.int64)), pa.array(wanted[hit].view(np.int64))],
-                        ["a", "b"])
+                    yield pairs(members[hit], wanted[hit])
+
+    def pairs(one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(one, other).view(np.int64)),
+                                           pa.array(np.maximum(one, other).view(np.int64))], ["a", "b"])
 
     return run
 
@@ -171,15 +178,19 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     if not 1 <= max_bits <= 4:
         raise ValueError("max_bits must be 1 to 4")
     ship_package(prints.sparkSession)
-    free = list(combinations(range(8), max_bits))
-    held = [~sum(255 << (8 * b) for b in f) & (2 ** 64 - 1) for f in free]
-    signed = [h - 2 ** 64 if h >= 2 ** 63 else h for h in held]
+    shared = 8 - max_bits
+    choices = list(combinations(range(8), shared - 1))
+    signed = [m - 2 ** 64 if m >= 2 ** 63 else m for m in map(_mask, choices)]
     postings = prints.select("fingerprint").distinct().select(
-        "fingerprint", F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(h))
-                                              for h in signed])).alias("choice", "bytes"))
+        "fingerprint", F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m))
+                                              for m in signed])).alias("choice", "bytes"))
     lists = postings.repartition("choice", "bytes").sortWithinPartitions("choice", "bytes")
-    return lists.select("choice", "fingerprint").mapInArrow(_links_in_lists(max_bits),
-                                                            "a bigint, b bigint")
+    matches = lists.select("choice", "fingerprint").mapInArrow(_matches_in_lists(choices, max_bits),
+                                                               "a bigint, b bigint")
+    # ``shared`` equal bytes hold as many choices of one byte less.
+    tallied = matches.groupBy("a", "b").agg(F.count(F.lit(1)).alias("matches"))
+    return (tallied.where(F.col("matches") >= shared)
+            .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).select("a", "b"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
