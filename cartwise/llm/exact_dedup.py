@@ -128,10 +128,11 @@ def keep_distinct(docs: DataFrame) -> DataFrame:
     with the same id, all but one of its repeats go as well.
     """
     key, own_id, own_digest = (unused_name(docs, n) for n in ("row_key", "own_id", "own_digest"))
+    # Not made distinct: the joins below do not need it, and Spark can then split a text with many copies.
     gone = freeze(duplicate_groups(docs).where("not kept").select(
         _short(F.struct("doc_id", "digest")).alias(key), F.col("doc_id").alias(own_id),
-        F.col("digest").alias(own_digest), F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("repeats"))
-        .distinct(), "dropped")
+        F.col("digest").alias(own_digest), F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("repeats")),
+        "dropped")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     named = (docs.withColumn(own_id, F.col("doc_id").cast("bigint")).withColumn(own_digest, sha256(text))
              .withColumn(key, _short(F.struct(F.col(own_id).alias("doc_id"), F.col(own_digest).alias("digest")))))
