@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cartwise.plans.exploration import PRODUCT_REORDER_RATE_SQL
 from cartwise.session import fresh_work_dir
 from cartwise.sources import schemas
+from cartwise.sources.tables import streamed_files
 
 
 def lines_stream(spark: SparkSession, folder: str, file_glob: str,
@@ -50,7 +51,8 @@ def run_stream_item_popularity(spark: SparkSession, folder: str, out_dir: str,
 
 def stream_item_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
     out = fresh_work_dir(spark, "stream_popularity")
-    return run_stream_item_popularity(spark, base_dir, out, f"{out}/_checkpoint")
+    folder, file_glob = streamed_files(spark, base_dir, "order_products_prior")
+    return run_stream_item_popularity(spark, folder, out, f"{out}/_checkpoint", file_glob)
 
 
 STREAM_ITEM_POPULARITY_SQL = PRODUCT_REORDER_RATE_SQL

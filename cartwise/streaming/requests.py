@@ -27,6 +27,7 @@ from cartwise.plans.serving import SERVE_RECOMMENDATIONS_BATCH_SQL
 from cartwise.session import fresh_work_dir
 from cartwise.sources import schemas
 from cartwise.sources.pairs_io import _require
+from cartwise.sources.tables import streamed_files
 
 
 def requests_stream(spark: SparkSession, folder: str, file_glob: str,
@@ -96,8 +97,9 @@ def stream_recommend_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     w = Workload(spark, base_dir)
     model = nw.standin_network(w.user_vocab, w.item_vocab)
     out = fresh_work_dir(spark, "stream_requests")
-    return run_stream_recommend_requests(spark, base_dir, model, w.user_vocab, w.item_vocab,
-                                         out, f"{out}/_checkpoint")
+    folder, file_glob = streamed_files(spark, base_dir, "rec_requests")
+    return run_stream_recommend_requests(spark, folder, model, w.user_vocab, w.item_vocab,
+                                         out, f"{out}/_checkpoint", file_glob)
 
 
 STREAM_RECOMMEND_REQUESTS_SQL = SERVE_RECOMMENDATIONS_BATCH_SQL

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pyarrow.parquet as pq
 
@@ -14,9 +15,10 @@ from cartwise.operators import network as nw
 from cartwise.operators.profiling import product_reorder_rate
 from cartwise.operators.serving import answer_requests, classify_requests, distinct_requests
 from cartwise.plans.context import Workload
+from cartwise.sources import schemas
 from cartwise.sources.tables import read_table
-from cartwise.streaming.popularity import run_stream_item_popularity
-from cartwise.streaming.requests import run_stream_recommend_requests
+from cartwise.streaming.popularity import run_stream_item_popularity, stream_item_popularity
+from cartwise.streaming.requests import run_stream_recommend_requests, stream_recommend_requests
 
 
 def _write_file(df, path):
@@ -79,3 +81,21 @@ def test_stream_requests_answers_each_request_once(spark, sf0001):
     assert got.groupBy(key).count().where("count > 1").count() == 0
     diff = got.select(*key, "product_id").exceptAll(batch.select(*key, "product_id"))
     assert diff.count() == 0
+
+
+def test_streams_read_tables_of_several_files(spark):
+    base = tempfile.mkdtemp(prefix="stream-folders-")
+    for name, rows, schema in (
+            ("basket_orders", [(1, 7, "prior", 1, 0, 8, None)], schemas.TABLES["basket_orders"]),
+            ("order_products_prior", [(1, 10, 1, 0), (1, 11, 2, 1), (1, 10, 3, 1)], schemas.ORDER_LINES),
+            ("order_products_train", [(1, 11, 1, 0)], schemas.ORDER_LINES),
+            ("products", [(10, "a", 1, 1)], schemas.TABLES["products"]),
+            ("aisles", [(1, "x")], schemas.TABLES["aisles"]),
+            ("departments", [(1, "p")], schemas.TABLES["departments"]),
+            ("rec_requests", [(n, 7, 1, "app", datetime(2026, 11, 1), datetime(2026, 11, 2)) for n in (1, 2)],
+             schemas.REQUESTS)):
+        spark.createDataFrame(rows, schema).repartition(2).write.parquet(f"{base}/{name}.parquet")
+    counts = stream_item_popularity(spark, base).orderBy("product_id").collect()
+    assert [tuple(r) for r in counts] == [(10, 2, 1, 0.5), (11, 1, 1, 1.0)]
+    answers = stream_recommend_requests(spark, base)
+    assert {r.request_id for r in answers.collect()} == {1, 2}
