@@ -1,10 +1,10 @@
 """Product neighbours: which products the same shoppers buy, and lists made from them.
 
 The number of common buyers of two products is a cell of the product of the
-user-item matrix with itself.  Each task forms it for its shoppers in NumPy and
-hands on one count per pair of products, not one row per shopper.  A shopper's
-work grows with the square of the products bought, so active shoppers are cut
-into units of bounded work that are spread over tasks.
+user-item matrix with itself.  Products are dealt into blocks of bounded size, and
+each task counts one block against another, so that its counts fit in memory
+however many shoppers there are.  It hands on the closest products only: pairs
+are never written or shuffled, and a purchase is sent once per block of products.
 """
 
 from __future__ import annotations
@@ -16,57 +16,99 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.operators.interactions import fit_vocabulary
 from cartwise.session import freeze, ship_package
 
 NEIGHBOURS = 10
-#: Pairs that one unit of work forms, and pairs that are counted together.
+#: Products of a block; a task holds a count for each two products of its two blocks.
+BLOCK_PRODUCTS = 4096
+#: Pairs that are counted together.
 UNIT_PAIRS = 1 << 20
 
-
-def _later_products(lists: pa.Array, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of each list's products at places ``first`` to ``last`` with all products after them."""
-    flat, begin = lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
-    sizes = last - first
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    at = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + (begin[:-1] + first)[owner]
-    after = begin[1:][owner] - at - 1
-    left = np.repeat(at, after)
-    right = left + 1 + np.arange(len(left)) - np.repeat(np.cumsum(after) - after, after)
-    return flat[left], flat[right]
-
-
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        first, last = (batch[c].to_numpy().astype(np.int64) for c in ("first", "last"))
-        work = np.cumsum((last - first) * batch["items"].value_lengths().to_numpy())
-        cuts = [0, *(np.flatnonzero(np.diff(work // UNIT_PAIRS)) + 1).tolist(), batch.num_rows]
-        for a, b in zip(cuts, cuts[1:]):
-            left, right = _later_products(batch["items"].slice(a, b - a), first[a:b], last[a:b])
-            order = np.lexsort((right, left))
-            left, right = left[order], right[order]
-            new = np.flatnonzero(np.r_[True, (left[1:] != left[:-1]) | (right[1:] != right[:-1])][:len(left)])
+#: Purchases of many shoppers from two blocks: how many each shopper has of either, and their places in the block.
+PACKED = pa.schema([("left_block", pa.int32()), ("right_block", pa.int32()),
+                    *((f"{side}_{what}", pa.binary()) for what in ("sizes", "places") for side in ("left", "right"))])
+
+
+def _deal_purchases(blocks: int):
+    """Pack shoppers' ``items`` for each two blocks; item ``i`` is in block ``i % blocks`` at place ``i // blocks``."""
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            items, lengths = batch["items"].flatten().to_numpy(), batch["items"].value_lengths().to_numpy()
+            shopper, block = np.repeat(np.arange(len(lengths)), lengths), items % blocks
+            sizes, places = [], []
+            for b in range(blocks):
+                own = block == b
+                sizes.append(np.bincount(shopper[own], minlength=len(lengths)).astype(np.uint16))
+                places.append((items[own] // blocks).astype(np.uint16).tobytes())
+            rows = []
+            for a in range(blocks):
+                for b in range(a, blocks):
+                    some = (sizes[a] > 0) | (sizes[b] > 0)
+                    if some.any():
+                        rows.append((a, b, sizes[a][some].tobytes(), sizes[b][some].tobytes(), places[a], places[b]))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), PACKED)], schema=PACKED)
+
+    return kernel
+
+
+def _add_pairs(counts: np.ndarray, sizes: list[np.ndarray], places: list[np.ndarray], unit_pairs: int) -> None:
+    """Count each shopper's left places against the right ones, about ``unit_pairs`` pairs at a time."""
+    width = np.repeat(sizes[1], sizes[0])
+    begin = np.repeat(np.cumsum(sizes[1]) - sizes[1], sizes[0])
+    cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(width) // unit_pairs)) + 1).tolist(), len(width)]
+    for s, e in zip(cuts, cuts[1:]):
+        w = width[s:e]
+        right = np.arange(w.sum()) + np.repeat(begin[s:e] - np.cumsum(w) + w, w)
+        np.add.at(counts.reshape(-1), np.repeat(places[0][s:e] * counts.shape[1], w) + places[1][right], 1)
+
+
+def _closest(counts: np.ndarray, buyers: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of each row's ``k`` largest ``count**2 / buyers``, exact ties to the smaller column."""
+    found = [np.empty((2, 0), np.int64)]
+    step = max(1, UNIT_PAIRS // counts.shape[1])
+    for at in range(0, len(counts), step):
+        part = counts[at:at + step].astype(np.int64)
+        value = part * part / np.maximum(buyers, 1)
+        least = np.partition(value, -k, axis=1)[:, -k, None] if k < value.shape[1] else 0.0
+        # Rounding may have moved a value across the limit, so those next to it are compared exactly too.
+        row, column = np.nonzero((part > 0) & (value >= least * (1 - 1e-12)))
+        top, keys = part[row, column] ** 2, []
+        for _ in range(3):
+            whole, rest = np.divmod(top, buyers[column])
+            keys.append(-whole)
+            top = rest << 31
+        order = np.lexsort((column, *keys[::-1], row))
+        row, column = row[order], column[order]
+        first = np.arange(len(row)) - np.searchsorted(row, row) < k
+        found.append(np.stack([at + row[first], column[first]]))
+    return tuple(np.concatenate(found, axis=1))
+
+
+def _count_blocks(blocks: int, products: int, k: int, unit_pairs: int):
+    def kernel(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pair = [part.as_py() for part in key]
+        lengths = [len(range(block, products, blocks)) for block in pair]
+        counts, buyers = np.zeros(lengths, np.int32), [np.zeros(n, np.int64) for n in lengths]
+        for batch in batches:
+            for row in batch.to_pylist():
+                sizes, places = ([np.frombuffer(row[f"{side}_{what}"], np.uint16).astype(np.int64)
+                                  for side in ("left", "right")] for what in ("sizes", "places"))
+                for total, own in zip(buyers, places):
+                    total += np.bincount(own, minlength=len(total))
+                _add_pairs(counts, sizes, places, unit_pairs)
+        if pair[0] == pair[1]:
+            np.fill_diagonal(counts, 0)
+        for own, other in ((0, 1), (1, 0))[:len(set(pair))]:
+            grid = counts if own == 0 else counts.T
+            row, column = _closest(grid, buyers[other], k)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(left[new]), pa.array(right[new]), pa.array(np.diff(np.append(new, len(left))))],
-                ["product_id", "other_id", "common_buyers"])
-
-
-def common_buyers(purchases: DataFrame, unit_pairs: int = UNIT_PAIRS) -> DataFrame:
-    """(product_id, other_id, common_buyers) for every two products, product_id < other_id, with any.
+                [pa.array(a.astype(np.int64)) for a in (row * blocks + pair[own], column * blocks + pair[other],
+                                                        grid[row, column], buyers[own][row], buyers[other][column])],
+                ["item", "other", "common_buyers", "buyers", "other_buyers"])
 
-    ``purchases`` holds distinct (user_id, product_id) rows.
-    """
-    ship_package(purchases.sparkSession)
-    lists = purchases.groupBy("user_id").agg(F.sort_array(F.collect_list("product_id")).alias("items"))
-    size = F.size("items")
-    step = F.greatest(F.lit(1), F.floor(F.lit(unit_pairs) / size)).cast("int")
-    units = lists.where(size > 1).select("user_id", "items", step.alias("step"), F.explode(
-        F.sequence(F.lit(0), size - 1, step)).alias("first"))
-    units = units.select("user_id", "items", "first", F.least(F.col("first") + F.col("step"), size).alias("last"))
-    cut = size * F.lit(1.0) * size > unit_pairs
-    spread = units.where(cut).repartition(F.xxhash64("user_id", "first"))
-    return (units.where(~cut).unionByName(spread).select("items", "first", "last")
-            .mapInArrow(_count_pairs, "product_id bigint, other_id bigint, common_buyers bigint")
-            .groupBy("product_id", "other_id").agg(F.sum("common_buyers").alias("common_buyers")))
+    return kernel
 
 
 def _exact_ratio(top: Column, bottom: Column) -> list[Column]:
@@ -82,23 +124,33 @@ def _exact_ratio(top: Column, bottom: Column) -> list[Column]:
     return keys
 
 
-def similar_products(purchases: DataFrame, k: int = NEIGHBOURS, unit_pairs: int = UNIT_PAIRS) -> DataFrame:
+def similar_products(purchases: DataFrame, k: int = NEIGHBOURS, unit_pairs: int = UNIT_PAIRS,
+                     block_products: int = BLOCK_PRODUCTS) -> DataFrame:
     """Each product's ``k`` nearest others by cosine similarity of their buyers.
 
-    Returns (product_id, rank, similar_product_id, common_buyers, similarity).  Ties
-    are exact ones and go to the smaller id; products without common buyers are absent.
+    ``purchases`` holds distinct (user_id, product_id) rows.  Returns (product_id,
+    rank, similar_product_id, common_buyers, similarity).  Ties are exact ones and go
+    to the smaller id; products without common buyers are absent.
     """
-    buyers = freeze(purchases.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers")), "buyers")
-    pairs = freeze(common_buyers(purchases, unit_pairs), "common_buyers")
-    both = pairs.select("product_id", F.col("other_id").alias("similar_product_id"), "common_buyers").unionByName(
-        pairs.select(F.col("other_id").alias("product_id"), F.col("product_id").alias("similar_product_id"),
-                     "common_buyers"))
-    other = buyers.select(F.col("product_id").alias("similar_product_id"), F.col("buyers").alias("other_buyers"))
-    n, common = F.col("other_buyers"), F.col("common_buyers")
-    closest = Window.partitionBy("product_id").orderBy(
-        *[key.desc() for key in _exact_ratio(common * common, n)], "similar_product_id")
-    return (both.join(other, "similar_product_id").withColumn("rank", F.row_number().over(closest))
-            .where(F.col("rank") <= k).join(buyers, "product_id")
+    ship_package(purchases.sparkSession)
+    numbers = freeze(fit_vocabulary(purchases, "product_id"), "products")  # ascending, so ties by number are ties by id
+    products = numbers.count()
+    blocks = max(1, -(-products // block_products))
+    lists = (purchases.join(numbers.withColumnRenamed("id", "product_id"), "product_id")
+             .groupBy("user_id").agg(F.collect_list("idx").alias("items")))
+    pair = ["left_block", "right_block"]
+    packed = lists.select("items").mapInArrow(
+        _deal_purchases(blocks), "left_block int, right_block int, left_sizes binary, right_sizes binary, "
+                                 "left_places binary, right_places binary")
+    found = (packed.repartition(blocks * (blocks + 1), *pair).groupBy(*pair)
+             .applyInArrow(_count_blocks(blocks, products, k, unit_pairs),
+                           "item bigint, other bigint, common_buyers bigint, buyers bigint, other_buyers bigint"))
+    common, n = F.col("common_buyers"), F.col("other_buyers")
+    closest = Window.partitionBy("item").orderBy(*[key.desc() for key in _exact_ratio(common * common, n)], "other")
+    ids = [numbers.select(F.col("idx").alias(c), F.col("id").alias(name))
+           for c, name in (("item", "product_id"), ("other", "similar_product_id"))]
+    return (found.withColumn("rank", F.row_number().over(closest)).where(F.col("rank") <= k)
+            .join(ids[0], "item").join(ids[1], "other")
             .select("product_id", "rank", "similar_product_id", "common_buyers",
                     (common / F.sqrt(F.col("buyers").cast("double") * n)).alias("similarity")))
 

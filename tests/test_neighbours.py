@@ -36,6 +36,14 @@ def test_neighbours_match_plain_count(spark, unit_pairs):
     assert got == plain_neighbours(sorted(purchases), 10)
 
 
+def test_neighbours_in_other_blocks_are_found(spark):
+    rng = np.random.default_rng(1)
+    purchases = sorted({(int(u), int(p) * 3) for u, p in zip(rng.integers(0, 60, 800), rng.zipf(1.3, 800) % 50)})
+    rows = similar_products(spark.createDataFrame(purchases, "user_id long, product_id long"), 4, block_products=7)
+    got = {(r.product_id, r["rank"]): (r.similar_product_id, r.common_buyers) for r in rows.collect()}
+    assert got == plain_neighbours(purchases, 4)
+
+
 def test_lists_sum_the_similarities(spark):
     near = spark.createDataFrame([(1, 2, 0.5), (1, 3, 0.25), (2, 3, 0.5), (2, 1, 0.5)],
                                  "product_id long, similar_product_id long, similarity double")
