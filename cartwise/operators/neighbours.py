@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.operators.interactions import fit_vocabulary
+from cartwise.operators.network import BROADCAST_LIMIT_BYTES
 from cartwise.session import freeze, ship_package
 
 NEIGHBOURS = 10
@@ -24,6 +25,8 @@ NEIGHBOURS = 10
 BLOCK_PRODUCTS = 4096
 #: Pairs that are counted together.
 UNIT_PAIRS = 1 << 20
+#: Purchases that one task turns into scores, and bytes of a neighbour in memory.
+TASK_PURCHASES, NEIGHBOUR_BYTES = 250_000, 24
 
 #: Purchases of many shoppers from two blocks: how many each shopper has of either, and their places in the block.
 PACKED = pa.schema([("left_block", pa.int32()), ("right_block", pa.int32()),
@@ -159,12 +162,16 @@ def neighbour_lists(purchases: DataFrame, neighbours: DataFrame, k: int = 10) ->
     """(user_id, rank, product_id, score): products that the neighbours of a shopper's purchases suggest.
 
     A product's score is the sum of its similarities to the shopper's products that
-    list it.  Neighbours are packed into one row per product, so a product that
-    everyone buys meets one row and not ten.
+    list it.  Neighbours are packed into one row per product and brought to the
+    purchases, which are dealt out by shopper beforehand: scores, many times the
+    purchases, are summed and ranked where they arise.
     """
     packed = freeze(neighbours.groupBy("product_id").agg(
         F.collect_list(F.struct("similar_product_id", "similarity")).alias("near")), "packed_neighbours")
-    scores = (purchases.select("user_id", "product_id").join(packed, "product_id")
+    if neighbours.count() * NEIGHBOUR_BYTES <= BROADCAST_LIMIT_BYTES:
+        packed = F.broadcast(packed)
+    parts = max(1, -(-purchases.count() // TASK_PURCHASES))
+    scores = (purchases.select("user_id", "product_id").repartition(parts, "user_id").join(packed, "product_id")
               .select("user_id", F.inline("near")).groupBy("user_id", "similar_product_id")
               .agg(F.round(F.sum("similarity"), 9).alias("score")).where("score > 0"))
     best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "similar_product_id")
