@@ -214,3 +214,13 @@ def test_skew_aware_join_equals_plain_join(spark):
         split = sorted(map(tuple, skew_aware_join(big, small, "user_id", how, 0.1).collect()),
                        key=lambda t: tuple((x is None, x) for x in t))
         assert plain == split
+
+
+def test_tasks_that_pair_shoppers_and_products_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(ix, "TASK_LINES", 3)
+    lines = spark.createDataFrame([(n % 5, n % 4, 1, 0) for n in range(20)], LINES_DDL)
+    orders = spark.createDataFrame([(n, n % 3) for n in range(5)], "order_id long, user_id long")
+    for df in (ix.distinct_interactions(lines, orders), ix.interaction_counts(lines, orders)):
+        assert df.rdd.getNumPartitions() == 7
+    assert {tuple(r) for r in ix.interaction_counts(lines, orders).collect()} == {
+        (u, p, 2 if u < 2 else 1) for u in range(3) for p in range(4)}
