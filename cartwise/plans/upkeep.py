@@ -102,7 +102,7 @@ def basket_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 def recommendation_bias_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Purchases, the popularity list and neighbour lists of all shoppers, side by side."""
     w = Workload(spark, base_dir)
-    history = freeze(w.history().select("user_id", "product_id").distinct(), "history")
+    history = freeze(ix.distinct_interactions(w.tables.prior, w.tables.orders), "history")
     out = fresh_work_dir(spark, "neighbours")
     run_neighbour_evaluation(spark, base_dir, out)
     popular = bl.same_list_for_all(history.select("user_id").distinct(), _popularity_list(w), user="user_id",
