@@ -120,6 +120,14 @@ def test_global_row_number_matches_sorted_order(spark):
     assert [(r.k, r.v) for r in by_pos] == expect
 
 
+def test_cutting_at_exact_sizes_reads_each_row_once(spark):
+    df = spark.range(5000).select("id", F.xxhash64("id").bitwiseAND((1 << 60) - 1).alias("h"))
+    seg, _ = hash_segments(df, "h", ["id"], lambda n: [1234, 3000], bucket_bits=6)
+    seg.agg(F.sum("_segment")).collect()
+    plan = seg._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Range (") == 1 and "Window" not in plan
+
+
 def test_hash_segments_cut_exactly(spark):
     df = spark.range(5000).select(F.col("id"), F.xxhash64("id").bitwiseAND((1 << 60) - 1)
                                   .alias("h"))
