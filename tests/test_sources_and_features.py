@@ -32,6 +32,15 @@ def bundle(spark):
     return (spark.createDataFrame(ORDERS, ORDERS_DDL), spark.createDataFrame(LINES, LINES_DDL))
 
 
+def test_tasks_that_join_lines_with_orders_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(ix, "TASK_LINES", 500)
+    orders = spark.range(1000).select(F.col("id").alias("order_id"), (F.col("id") % 7).alias("user_id"))
+    lines = spark.range(4000).select((F.col("id") % 1000).alias("order_id"), F.col("id").alias("product_id")).coalesce(1)
+    found = ix.purchases(lines, orders.union(orders)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in found) == 4000
+    assert max(r["count"] for r in found) < 1000
+
+
 def test_missing_column_names_table_and_column(spark):
     folder = tempfile.mkdtemp(prefix="export-")
     spark.createDataFrame(LINES, LINES_DDL).drop("reordered").write.parquet(
