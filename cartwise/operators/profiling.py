@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.ranking import global_row_number
 from cartwise.functions.stats import describe
-from cartwise.operators.interactions import deal_by_shopper, distinct_orders
+from cartwise.operators.interactions import deal_by_shopper, distinct_orders, join_orders
 from cartwise.session import freeze
 
 WEEKDAYS = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
@@ -241,14 +241,14 @@ def top_departments(prior: DataFrame, products: DataFrame, aisles: DataFrame,
 
 
 def user_diversity_stats(prior: DataFrame, orders: DataFrame) -> DataFrame:
-    lines = prior.join(distinct_orders(orders, "user_id"), "order_id").select("user_id", "product_id")
+    lines = join_orders(prior.select("order_id", "product_id"), orders, "user_id").select("user_id", "product_id")
     per_user = deal_by_shopper(lines, prior).groupBy("user_id").agg(F.countDistinct("product_id").alias("n"))
     out = describe(per_user, "n", [F.sum(F.when(F.col("n") >= 5, 1).otherwise(0)).alias("_five")])
     return out.withColumn("share_5plus", _share(F.col("_five"), F.col("count"))).drop("_five")
 
 
 def last_basket_sizes(train: DataFrame, orders: DataFrame) -> DataFrame:
-    lines = train.join(distinct_orders(orders, "user_id"), "order_id")
+    lines = join_orders(train.select("order_id", "product_id"), orders, "user_id")
     return lines.groupBy("user_id").agg(F.count("product_id").alias("n"))
 
 
