@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.operators.interactions import distinct_orders
+from cartwise.operators.interactions import join_orders
 from cartwise.session import freeze
 
 FEATURES = ["order_share", "orders_since", "reorder_rate"]
@@ -18,8 +18,8 @@ def repurchase_features(history: DataFrame, orders: DataFrame, reorder_rates: Da
     ``orders_since`` how many order numbers lie between the last of these and the
     last one; ``reorder_rates`` has one rate per product.
     """
-    lines = (history.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
-             .join(distinct_orders(orders, "user_id", "order_number"), "order_id"))
+    lines = join_orders(history.where(F.col("product_id").isNotNull()).select("order_id", "product_id"), orders,
+                        "user_id", "order_number").distinct()
     # One row per shopper, order and product, written once: shoppers and pairs are both counted from it.
     lines = freeze(lines, "history_baskets")
     users = (lines.groupBy("user_id", "order_id").agg(F.max("order_number").alias("number")).groupBy("user_id")
