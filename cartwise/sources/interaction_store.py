@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.operators.interactions import fit_vocabulary
+from cartwise.session import read_written
 from cartwise.sources.pairs_io import read_vocabularies, write_vocabularies
 from cartwise.sources.tables import path_exists
 
@@ -66,18 +67,21 @@ class InteractionStore:
             return False
         counts = purchases.groupBy("user_id", "product_id").agg(F.count(F.lit(1)).alias("count"))
         counts = counts.withColumn("added", F.lit(bool(states)))
-        vocabularies = []
         if states:
             before = self.spark.read.parquet(f"{states[-1]}/counts")
+            counts = before.unionByName(counts).groupBy("user_id", "product_id").agg(
+                F.sum("count").alias("count"), F.bool_and("added").alias("added"))
+        folder = f"{self.root}/state-{len(states) + 1:09d}-{uuid.uuid4().hex[:8]}"
+        counts.write.parquet(f"{folder}/counts")
+        # Ids are taken from the written counts, so that the delivery is not aggregated again for each vocabulary.
+        counts = read_written(self.spark, f"{folder}/counts", counts)
+        if states:
+            vocabularies = []
             for column, vocab in zip(KEYS, read_vocabularies(self.spark, states[-1])):
                 new = fit_vocabulary(counts.join(vocab.select(F.col("id").alias(column)), column, "left_anti"), column)
                 vocabularies.append(vocab.unionByName(new.withColumn("idx", F.col("idx") + vocab.count())))
-            counts = before.unionByName(counts).groupBy("user_id", "product_id").agg(
-                F.sum("count").alias("count"), F.bool_and("added").alias("added"))
         else:
             vocabularies = [fit_vocabulary(counts, column) for column in KEYS]
-        folder = f"{self.root}/state-{len(states) + 1:09d}-{uuid.uuid4().hex[:8]}"
-        counts.write.parquet(f"{folder}/counts")
         write_vocabularies(*vocabularies, folder)
         self.spark.createDataFrame([(mark,)], "fingerprint string").coalesce(1).write.parquet(f"{folder}/delivery")
         return True

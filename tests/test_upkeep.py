@@ -36,6 +36,20 @@ def test_deliveries_count_once_and_keep_indices(spark, tmp_path):
     assert store.apply(second.limit(1)) and len(store.deliveries()) == 3
 
 
+def test_a_delivery_is_read_for_its_fingerprint_and_its_counts_only(spark, tmp_path):
+    rows, schema = spark.sparkContext.accumulator(0), "order_id long, user_id long, product_id long"
+
+    def counted(batches):
+        for batch in batches:
+            rows.add(len(batch))
+            yield batch
+
+    store = InteractionStore(spark, str(tmp_path))
+    for lines in [(1, 20, 7), (2, 30, 9)], [(3, 10, 9), (4, 20, 8)]:
+        assert store.apply(spark.createDataFrame(lines, schema).mapInPandas(counted, schema))
+    assert rows.value == 8
+
+
 @pytest.mark.parametrize("min_support, least", [(0.001, 5), (0.05, 10)])
 def test_rules_match_a_count_of_all_sets(spark, min_support, least):
     rng = np.random.default_rng(2)
