@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -88,6 +89,13 @@ def test_catalog_top_k_matches_brute_force(spark):
         assert [i for _, i in sorted(rows[u])] == expect
 
 
+def test_a_task_takes_more_items_the_less_a_pair_costs(spark):
+    ids = spark.range(3).select(F.col("id"), F.col("id").alias("idx"))
+    plain = nw.standin_network(ids, ids)
+    deep = replace(plain, layers=[plain.layers[0], nw.DenseLayer(np.ones((400, 400)), np.zeros(400))])
+    assert nw.block_shape(plain)[1] > 50_000 > 5_000 > nw.block_shape(deep)[1]
+
+
 def test_item_blocks_give_the_same_top_k(spark):
     model, _, _ = _random_model(spark)
     users = spark.range(12).withColumnRenamed("id", "user_idx")
