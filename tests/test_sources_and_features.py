@@ -41,6 +41,15 @@ def test_tasks_that_join_lines_with_orders_stay_small(spark, monkeypatch):
     assert max(r["count"] for r in found) < 1000
 
 
+def test_joins_of_lines_and_orders_keep_to_partitions_that_need_no_sort(spark, monkeypatch):
+    monkeypatch.setattr(ix, "TASK_LINES", 1)
+    lines = spark.range(300).select((F.col("id") % 50).alias("order_id"), F.col("id").alias("product_id"))
+    orders = spark.range(50).select(F.col("id").alias("order_id"), F.col("id").alias("user_id"))
+    found = ix.distinct_interactions(lines, orders)
+    assert found.rdd.getNumPartitions() == 200
+    assert found.count() == 300
+
+
 def test_missing_column_names_table_and_column(spark):
     folder = tempfile.mkdtemp(prefix="export-")
     spark.createDataFrame(LINES, LINES_DDL).drop("reordered").write.parquet(
