@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cartwise.functions.ranking import global_row_number, hash_segments
 from cartwise.operators.sampling import (eval_user_sample, negative_sampling, sample_fraction,
                                          train_val_test_split)
+from cartwise.plans.context import Workload
 
 
 def _positives(spark, rows):
@@ -137,3 +138,8 @@ def test_hash_segments_cut_exactly(spark):
     order = sorted(df.collect(), key=lambda r: (r.h, r.id))
     first = {r.id for r in order[:1234]}
     assert first == {r.id for r in seg.where("_segment = 0").collect()}
+
+
+def test_negatives_read_encoded_pairs_that_were_written_once(spark, sf0001):
+    plan = Workload(spark, sf0001).negatives(1, 42)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
