@@ -195,12 +195,8 @@ USER_FEATURES_SQL = f"WITH {_ORDERS}, {_LINES} {_features_sql('l')}"
 
 def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scale all shoppers' features with statistics fitted on history only."""
-    w = Workload(spark, base_dir)
-    history = ix.order_lines_with_user(w.tables.prior, w.tables.orders,
-                                       ft.FEATURE_ORDER_COLUMNS)
-    scaler = ft.fit_scaler(ft.user_features(history))
-    return scaler.transform(ft.user_features(
-        ix.order_lines_with_user(w.lines, w.tables.orders, ft.FEATURE_ORDER_COLUMNS)))
+    t = Workload(spark, base_dir).tables
+    return ft.history_scaled_features(t.prior, t.train, t.orders)[0]
 
 
 def _standardize_sql(fit: str, apply: str) -> str:

@@ -50,6 +50,16 @@ def test_joins_of_lines_and_orders_keep_to_partitions_that_need_no_sort(spark, m
     assert found.count() == 300
 
 
+def test_an_order_with_lines_in_both_tables_counts_once(spark, bundle):
+    orders, lines = bundle
+    early, late = lines.where("product_id <> 103"), lines.where("product_id = 103")
+    scaled, scaler = ft.history_scaled_features(early, late, orders)
+    expected = scaler.transform(ft.user_features(ix.order_lines_with_user(lines, orders, ft.FEATURE_ORDER_COLUMNS)))
+    expected = {r.user_id: tuple(r) for r in expected.collect()}
+    assert {r.user_id: pytest.approx(tuple(r)) for r in scaled.collect()} == expected
+    assert scaler.means["n_items"] == 5
+
+
 def test_missing_column_names_table_and_column(spark):
     folder = tempfile.mkdtemp(prefix="export-")
     spark.createDataFrame(LINES, LINES_DDL).drop("reordered").write.parquet(
