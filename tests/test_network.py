@@ -90,7 +90,7 @@ def test_catalog_top_k_matches_brute_force(spark):
 
 
 def test_a_task_takes_more_items_the_less_a_pair_costs(spark):
-    ids = spark.range(3).select(F.col("id"), F.col("id").alias("idx"))
+    ids = spark.range(3).selectExpr("id", "id AS idx")
     plain = nw.standin_network(ids, ids)
     deep = replace(plain, layers=[plain.layers[0], nw.DenseLayer(np.ones((400, 400)), np.zeros(400))])
     assert nw.block_shape(plain)[1] > 50_000 > 5_000 > nw.block_shape(deep)[1]

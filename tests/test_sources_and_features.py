@@ -57,7 +57,7 @@ def test_an_order_with_lines_in_both_tables_counts_once(spark, bundle):
     expected = scaler.transform(ft.user_features(ix.order_lines_with_user(lines, orders, ft.FEATURE_ORDER_COLUMNS)))
     expected = {r.user_id: tuple(r) for r in expected.collect()}
     assert {r.user_id: pytest.approx(tuple(r)) for r in scaled.collect()} == expected
-    assert scaler.means["n_items"] == 5
+    assert scaler.means["n_items"] == pytest.approx(5 / 3)  # five early lines of three shoppers
 
 
 def test_missing_column_names_table_and_column(spark):
